@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def normalize_text(name: str | None) -> str | None:
@@ -17,7 +18,7 @@ def normalize_text(name: str | None) -> str | None:
     return folded or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_names(names: pd.Series) -> pd.Series:
     return names.map(normalize_text, na_action="ignore")
 
