@@ -32,7 +32,7 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else v)) for v in row)
+    return tuple((v is None, "" if v is None else (float(f"{v:.6g}") if isinstance(v, float) else v)) for v in row)
 
 
 def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:

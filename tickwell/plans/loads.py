@@ -58,12 +58,27 @@ def layered(spark: SparkSession, base: DataFrame, own_path: str, schema: T.Struc
 
 # ---------------------------------------------------------------- responses
 
+# Reference SQL (DuckDB): every pair of every good response, with its position.
+GOOD_PAIRS_SQL = """
+good_pairs AS (
+    SELECT payload_id, run_id, coin_id, fetched_at, from_s, to_s, pos, CAST(p[1] AS BIGINT) AS ts_ms, p[2] AS price
+    FROM (
+        SELECT *, unnest(prices) AS p, generate_subscripts(prices, 1) AS pos FROM (
+            SELECT *, TRY_CAST(json_extract(body, '$.prices') AS DOUBLE[][]) AS prices
+            FROM price_payloads WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')
+        WHERE prices IS NOT NULL AND len(list_filter(prices, lambda x: x IS NULL OR len(x) < 2)) = 0
+    )
+)"""
+
 
 def extract_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (time, price) pair of every good response row."""
     return pairs(read_table(spark, data_dir, "price_payloads")).select("payload_id", "coin_id", "ts_ms", "price")
 
 
+EXTRACT_PRICE_PAIRS_SQL = f"WITH {GOOD_PAIRS_SQL} SELECT payload_id, coin_id, ts_ms, price FROM good_pairs"
+
+
 def payload_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Responses that cannot be loaded, with the reason; written to a quarantine table."""
     path = target or f"{new_workspace(spark, 'quarantine')}/payload_rejects"
@@ -135,6 +150,21 @@ def multi_coin_history_load(spark: SparkSession, data_dir: str, workspace: str |
     return overwrite_table(ticks, f"{root}/ticks")
 
 
+MULTI_COIN_HISTORY_LOAD_SQL = f"""
+WITH {GOOD_PAIRS_SQL}
+SELECT coin_id, ts_ms, CAST(epoch_ms(ts_ms) AS DATE) AS date, arg_max_null(price, (fetched_at, payload_id, pos)) AS price
+FROM good_pairs WHERE ts_ms >= from_s * 1000 AND ts_ms < to_s * 1000
+GROUP BY coin_id, ts_ms
+"""
+
+HISTORY_RANGE_LOAD_SQL = f"""
+WITH {GOOD_PAIRS_SQL}
+SELECT 'aurelion' AS id, ts_ms, CAST(epoch_ms(ts_ms) AS DATE) AS date, arg_max_null(price, (fetched_at, payload_id, pos)) AS price
+FROM good_pairs WHERE coin_id = 'aurelion' AND ts_ms >= 1722470400000 AND ts_ms < 1725148800000
+GROUP BY ts_ms
+"""
+
+
 def new_bronze_rows(payloads: DataFrame) -> DataFrame:
     """Bronze rows of every pair of every good response row, landed at its fetch time."""
     rows = pairs(payloads, keep=["coin_id", "run_id", "fetched_at"])
@@ -355,3 +385,68 @@ def hourly_incremental_load(
         .where(F.col("run_id") == F.lit(run_id))
         .select("coin_id", "ts_ms", "date", "price")
     )
+
+
+# ---------------------------------------------------------- merge previews
+
+
+def day_key_lost_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bronze ticks a day-keyed merge would never store.
+
+    A tick is lost when the warehouse holds its coin on its UTC day but not the
+    tick itself; UTC days of ``ts_ms`` are used on both sides.
+    """
+    from ..operators.ticks import current_ticks
+
+    ticks = current_ticks(read_table(spark, data_dir, "bronze_ticks"))
+    warehouse = read_table(spark, data_dir, "warehouse_ticks").select(
+        "coin_id", "ts_ms", utc_date_of_millis(F.col("ts_ms")).alias("date")
+    )
+    return (
+        ticks.join(warehouse.select("coin_id", "date"), on=["coin_id", "date"], how="left_semi")
+        .join(warehouse.select("coin_id", "ts_ms"), on=["coin_id", "ts_ms"], how="left_anti")
+        .select("coin_id", "ts_ms", "date", "price")
+    )
+
+
+DAY_KEY_LOST_TICKS_SQL = """
+WITH cur AS (
+    SELECT coin_id, ts_ms, CAST(epoch_ms(ts_ms) AS DATE) AS date,
+           max(price) FILTER (WHERE landed_at = last_landed) AS price
+    FROM (SELECT *, max(landed_at) OVER (PARTITION BY coin_id, ts_ms) AS last_landed FROM bronze_ticks)
+    GROUP BY coin_id, ts_ms
+)
+SELECT * FROM cur c
+WHERE EXISTS (SELECT 1 FROM warehouse_ticks w WHERE w.coin_id = c.coin_id AND CAST(epoch_ms(w.ts_ms) AS DATE) = c.date)
+  AND NOT EXISTS (SELECT 1 FROM warehouse_ticks w WHERE w.coin_id = c.coin_id AND w.ts_ms = c.ts_ms)
+"""
+
+
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source coin: rows, and what the day-keyed and tick-keyed merges would insert.
+
+    Target keys are deduplicated before the left joins, so no source row is
+    multiplied; ``new_ticks`` is a distinct count that Spark plans in two
+    steps, per (coin, tick) first, so a hot coin is not gathered in one group.
+    """
+    source = read_table(spark, data_dir, "bronze_ticks").select("coin_id", "ts_ms", "date")
+    target = read_table(spark, data_dir, "warehouse_ticks")
+    day_keys = target.select("coin_id", "date").distinct().withColumn("_day_hit", F.lit(True))
+    tick_keys = target.select("coin_id", "ts_ms").distinct().withColumn("_tick_hit", F.lit(True))
+    flagged = source.join(day_keys, on=["coin_id", "date"], how="left").join(tick_keys, on=["coin_id", "ts_ms"], how="left")
+    new_tick = F.col("_tick_hit").isNull()
+    return flagged.groupBy("coin_id").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count(F.when(F.col("_day_hit").isNull(), True)).alias("insert_day_key"),
+        F.count(F.when(new_tick, True)).alias("insert_tick_key"),
+        F.count_distinct(F.when(new_tick, F.col("ts_ms"))).alias("new_ticks"),
+    )
+
+
+MERGE_PREVIEW_SQL = """
+SELECT coin_id, count(*) AS source_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM warehouse_ticks w WHERE w.coin_id = b.coin_id AND w.date = b.date)) AS insert_day_key,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM warehouse_ticks w WHERE w.coin_id = b.coin_id AND w.ts_ms = b.ts_ms)) AS insert_tick_key,
+       count(DISTINCT ts_ms) FILTER (WHERE NOT EXISTS (SELECT 1 FROM warehouse_ticks w WHERE w.coin_id = b.coin_id AND w.ts_ms = b.ts_ms)) AS new_ticks
+FROM bronze_ticks b GROUP BY coin_id
+"""
