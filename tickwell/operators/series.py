@@ -2,8 +2,10 @@
 
 A plain ``Window.partitionBy(coin)`` sends a coin's whole history to one task,
 so a hot coin holding a large share of all ticks becomes one huge task. The
-operators here split every series into buckets (by default one UTC day of
-``ts_ms``) and run the window per ``(key, bucket)``:
+operators here split every series into time buckets whose width is chosen
+per series so that a bucket holds a bounded number of rows (a hot series gets
+narrow buckets, a sparse one a single wide bucket), and run the window per
+``(key, bucket)``:
 
 * trailing ``ROWS`` frames of at most ``lookback`` rows get, for each bucket,
   the last ``lookback`` rows before it (a "halo") from earlier buckets; only a
@@ -22,19 +24,58 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ..functions.dates import MS_PER_DAY
 
 BUCKET = "_bucket"
+WIDTH = "_width"
 
+# Rows a bucket should hold on average: large enough that the halo work per
+# bucket is negligible, small enough that one bucket is a modest task.
+TARGET_BUCKET_ROWS = 50_000
+# Series at most this many are joined to their widths by broadcast; above it
+# the widths join is a shuffle join, which adaptive execution splits if skewed.
+MAX_BROADCAST_SERIES = 500_000
+_BASE_WIDTH_MS = 1_000
 
-def day_bucket(ts_col: str = "ts_ms", width_ms: int = MS_PER_DAY) -> Column:
-    """Bucket number of an epoch-ms column: ``floor(ts / width_ms)``."""
-    return F.floor(F.col(ts_col) / F.lit(width_ms))
 
+def series_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None) -> DataFrame:
+    """Per series: a bucket width in ms giving about ``target_rows`` rows per bucket.
 
-def with_bucket(df: DataFrame, ts_col: str = "ts_ms", width_ms: int = MS_PER_DAY) -> DataFrame:
-    """Adds the bucket column used by the operators in this module."""
-    return df.withColumn(BUCKET, day_bucket(ts_col, width_ms))
+    Widths are ``1 s x 2^k``, from the series' row count and time span, so a
+    hot series gets narrow buckets and a sparse one a single wide bucket.
+    """
+    target_rows = target_rows or TARGET_BUCKET_ROWS
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(ts_col) - F.min(ts_col) + 1).alias("_span")
+    )
+    ideal = F.col("_span").cast("double") * F.lit(float(target_rows)) / F.col("_n") / F.lit(float(_BASE_WIDTH_MS))
+    exponent = F.least(F.greatest(F.ceil(F.log2(F.greatest(ideal, F.lit(1.0)))), F.lit(0)), F.lit(45))
+    width = (F.lit(_BASE_WIDTH_MS) * F.pow(F.lit(2), exponent)).cast("long")
+    return stats.select(*keys, F.coalesce(width, F.lit(_BASE_WIDTH_MS).cast("long")).alias(WIDTH))
+
+
+def with_series_buckets(
+    df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None
+) -> DataFrame:
+    """Adds ``_bucket``: ``floor(ts / width)`` with the series' own width.
+
+    The width table (one row per series) is written to the checkpoint folder
+    once, counted, and broadcast only when it is small enough.
+    """
+    keys = list(keys)
+    widths = series_widths(df, keys, ts_col, target_rows)
+    if not keys:
+        # A single series: its one width is a scalar.
+        width = widths.first()
+        width_ms = width[WIDTH] if width is not None else _BASE_WIDTH_MS
+        return df.withColumn(BUCKET, F.floor(F.col(ts_col) / F.lit(width_ms)))
+    widths = widths.checkpoint(eager=True)
+    side = F.broadcast(widths) if widths.count() <= MAX_BROADCAST_SERIES else widths
+    joined = df.join(side, on=keys, how="left")
+    return joined.withColumn(BUCKET, F.floor(F.col(ts_col) / F.col(WIDTH))).drop(WIDTH)
+
+
+def _ensure_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, target_rows: int) -> DataFrame:
+    return df if BUCKET in df.columns else with_series_buckets(df, keys, ts_col, target_rows)
 
 
 def trailing_window(
@@ -44,7 +85,7 @@ def trailing_window(
     lookback: int,
     columns: Mapping[str, Callable[[WindowSpec], Column]],
     ts_col: str = "ts_ms",
-    width_ms: int = MS_PER_DAY,
+    target_rows: int | None = None,
     carry: Sequence[str] = ("price",),
 ) -> DataFrame:
     """Adds window columns whose frames reach back at most ``lookback`` rows.
@@ -68,12 +109,12 @@ def trailing_window(
     ordered = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     whole = Window.partitionBy(*part)
 
-    base = df.withColumn(BUCKET, day_bucket(ts_col, width_ms))
+    base = _ensure_bucket(df, keys, ts_col, target_rows)
     ranked = base.withColumn("_rn", F.row_number().over(ordered)).withColumn(
         "_size", F.count(F.lit(1)).over(whole)
     )
     computed = ranked.select("*", *[fn(ordered).alias(name) for name, fn in columns.items()])
-    out_cols = list(df.columns) + list(columns)
+    out_cols = list(base.columns) + list(columns)
 
     # Rows past the first `lookback` of their bucket see a complete frame.
     body = computed.where(F.col("_rn") > lookback).select(*out_cols)
@@ -115,7 +156,7 @@ def previous_non_null(
     value: str,
     output: str,
     ts_col: str = "ts_ms",
-    width_ms: int = MS_PER_DAY,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``output``: ``value`` of the series' most recent earlier row where it is not null.
 
@@ -128,7 +169,7 @@ def previous_non_null(
         raise ValueError("the order must start with the bucketed time column")
     part = keys + [BUCKET]
     ordered = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    base = df.withColumn(BUCKET, day_bucket(ts_col, width_ms))
+    base = _ensure_bucket(df, keys, ts_col, target_rows)
     in_bucket = base.withColumn(
         "_prev_in", F.last(F.col(value), ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     )
@@ -141,6 +182,4 @@ def previous_non_null(
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     joined = in_bucket.join(carried, on=part, how="left")
-    return joined.withColumn(output, F.coalesce(F.col("_prev_in"), F.col("_carry"))).drop(
-        "_prev_in", "_carry", BUCKET
-    )
+    return joined.withColumn(output, F.coalesce(F.col("_prev_in"), F.col("_carry"))).drop("_prev_in", "_carry")

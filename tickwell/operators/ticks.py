@@ -6,10 +6,11 @@ The *current* tick of a ``(coin_id, ts_ms)`` takes its price from the
 deliveries with the latest ``landed_at``: the largest non-null price among
 them, or null when all are null.
 
-The reductions group by ``(coin_id, UTC day, ts_ms)`` after clustering the rows
-by ``(coin_id, UTC day)``, so the later per-day windows and aggregations reuse
-that clustering without another shuffle, and a hot coin is spread over its
-days.
+The reduction clusters the deliveries once by ``(coin_id, series bucket)``
+(see :mod:`.series`), so the per-series windows that follow reuse that
+clustering without another shuffle, and a hot coin is spread over many
+buckets. Both aggregation steps keep fixed-width buffers, so Spark runs them
+as hash aggregations.
 """
 
 from __future__ import annotations
@@ -18,29 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date_of_millis
-from .series import BUCKET, day_bucket
+from .series import BUCKET, with_series_buckets
 
 
 def current_ticks(
     bronze: DataFrame,
     landed_col: str = "landed_at",
-    extra_aggs: dict | None = None,
+    delivery_stats: bool = False,
     keep_bucket: bool = False,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """One row per ``(coin_id, ts_ms)``: ``coin_id, ts_ms, date, price``.
 
-    ``date`` is the UTC date of ``ts_ms`` (a stored date is ignored). The
-    price is the largest non-null price among the deliveries with the latest
-    ``landed_col``. ``extra_aggs`` adds named aggregate columns over all the
-    tick's deliveries. With ``keep_bucket`` the day-bucket column stays, and
-    the output is clustered by ``(coin_id, bucket)``.
+    ``date`` is the UTC date of ``ts_ms`` (a stored date is ignored). With
+    ``delivery_stats``, adds ``deliveries`` (rows, repeats counted) and
+    ``first_landed_at``. With ``keep_bucket``, keeps the bucket column; the
+    output is then clustered by ``(coin_id, bucket)``.
     """
-    latest = F.max(F.struct(F.col(landed_col), F.col("price"))).getField("price")
-    aggs = [latest.alias("price")] + [col.alias(name) for name, col in (extra_aggs or {}).items()]
-    clustered = bronze.withColumn(BUCKET, day_bucket("ts_ms")).repartition("coin_id", BUCKET)
-    ticks = clustered.groupBy("coin_id", BUCKET, "ts_ms").agg(*aggs)
+    clustered = with_series_buckets(bronze, ["coin_id"], "ts_ms", target_rows).repartition("coin_id", BUCKET)
+    per_landing = clustered.groupBy("coin_id", BUCKET, "ts_ms", landed_col).agg(
+        F.max("price").alias("_p"), F.count(F.lit(1)).alias("_n")
+    )
+    aggs = [F.max_by("_p", landed_col).alias("price")]
+    if delivery_stats:
+        aggs += [F.sum("_n").alias("deliveries"), F.min(landed_col).alias("first_landed_at")]
+    ticks = per_landing.groupBy("coin_id", BUCKET, "ts_ms").agg(*aggs)
     ticks = ticks.withColumn("date", utc_date_of_millis(F.col("ts_ms")))
-    cols = ["coin_id", "ts_ms", "date", "price"] + list(extra_aggs or {})
+    cols = ["coin_id", "ts_ms", "date", "price"]
+    if delivery_stats:
+        cols += ["deliveries", "first_landed_at"]
     if keep_bucket:
         cols.append(BUCKET)
     return ticks.select(*cols)
@@ -60,22 +67,21 @@ def daily_closes(
     otherwise it is derived from ``ts_ms``.
     """
     day = F.col(date_col) if date_col else utc_date_of_millis(F.col(ts_col))
-    close = F.max(F.struct(F.col(ts_col).alias("ts_ms"), F.col("price").alias("price")))
-    return (
-        ticks.where(F.col("price").isNotNull())
-        .withColumn("date", day)
-        .groupBy(*keys, "date")
-        .agg(close.alias("_close"))
-        .select(*keys, "date", F.col("_close.ts_ms").alias("ts_ms"), F.col("_close.price").alias("price"))
+    priced = ticks.where(F.col("price").isNotNull()).withColumn("date", day)
+    # Largest price per (key, day, tick) first, so the close needs only max_by.
+    per_tick = priced.groupBy(*keys, "date", ts_col).agg(F.max("price").alias("price"))
+    return per_tick.groupBy(*keys, "date").agg(
+        F.max(ts_col).alias("ts_ms"), F.max_by("price", ts_col).alias("price")
     )
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Per coin: ``ts_ms`` and ``price`` of its latest tick with a non-null price."""
-    latest = F.max(F.struct(F.col("ts_ms"), F.col("price")))
+    """Per coin: ``ts_ms`` and ``price`` of its latest tick with a non-null price.
+
+    ``ticks`` must be unique per ``(coin_id, ts_ms)``.
+    """
     return (
         ticks.where(F.col("price").isNotNull())
         .groupBy("coin_id")
-        .agg(latest.alias("_l"))
-        .select("coin_id", F.col("_l.ts_ms").alias("ts_ms"), F.col("_l.price").alias("price"))
+        .agg(F.max("ts_ms").alias("ts_ms"), F.max_by("price", "ts_ms").alias("price"))
     )

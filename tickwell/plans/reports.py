@@ -15,10 +15,7 @@ from .averages import CURRENT_TICKS_SQL
 
 def landing_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One current row per tick with its delivery count and first landing; written out."""
-    ticks = current_ticks(
-        read_table(spark, data_dir, "bronze_ticks"),
-        extra_aggs={"deliveries": F.count(F.lit(1)), "first_landed_at": F.min("landed_at")},
-    )
+    ticks = current_ticks(read_table(spark, data_dir, "bronze_ticks"), delivery_stats=True)
     path = target or f"{new_workspace(spark, 'dedup')}/ticks"
     return overwrite_table(ticks, path)
 
