@@ -20,6 +20,9 @@ key. Results equal the single-partition window exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,52 +33,79 @@ WIDTH = "_width"
 
 # Rows a bucket should hold on average: large enough that the halo work per
 # bucket is negligible, small enough that one bucket is a modest task.
-TARGET_BUCKET_ROWS = 50_000
+TARGET_BUCKET_ROWS = 200_000
 # Series at most this many are joined to their widths by broadcast; above it
 # the widths join is a shuffle join, which adaptive execution splits if skewed.
 MAX_BROADCAST_SERIES = 500_000
 _BASE_WIDTH_MS = 1_000
 
 
+class SeriesLayout(NamedTuple):
+    """Rows with their ``_bucket`` column, and whether any series spans several buckets."""
+
+    frame: DataFrame
+    split: bool
+
+
 def series_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None) -> DataFrame:
     """Per series: a bucket width in ms giving about ``target_rows`` rows per bucket.
 
     Widths are ``1 s x 2^k``, from the series' row count and time span, so a
     hot series gets narrow buckets and a sparse one a single wide bucket.
+    Also returns ``_buckets``, the number of buckets the series spans.
     """
     target_rows = target_rows or TARGET_BUCKET_ROWS
     stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), (F.max(ts_col) - F.min(ts_col) + 1).alias("_span")
+        F.count(F.lit(1)).alias("_n"), F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last")
     )
-    ideal = F.col("_span").cast("double") * F.lit(float(target_rows)) / F.col("_n") / F.lit(float(_BASE_WIDTH_MS))
+    span = F.col("_last") - F.col("_first") + 1
+    ideal = span.cast("double") * F.lit(float(target_rows)) / F.col("_n") / F.lit(float(_BASE_WIDTH_MS))
     exponent = F.least(F.greatest(F.ceil(F.log2(F.greatest(ideal, F.lit(1.0)))), F.lit(0)), F.lit(45))
-    width = (F.lit(_BASE_WIDTH_MS) * F.pow(F.lit(2), exponent)).cast("long")
-    return stats.select(*keys, F.coalesce(width, F.lit(_BASE_WIDTH_MS).cast("long")).alias(WIDTH))
+    width = F.coalesce((F.lit(_BASE_WIDTH_MS) * F.pow(F.lit(2), exponent)).cast("long"), F.lit(_BASE_WIDTH_MS).cast("long"))
+    sized = stats.select(*keys, "_first", "_last", width.alias(WIDTH))
+    buckets = F.floor(F.col("_last") / F.col(WIDTH)) - F.floor(F.col("_first") / F.col(WIDTH)) + 1
+    return sized.select(*keys, WIDTH, F.coalesce(buckets, F.lit(1)).alias("_buckets"))
 
 
-def with_series_buckets(
+def bucket_series(
     df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None
-) -> DataFrame:
-    """Adds ``_bucket``: ``floor(ts / width)`` with the series' own width.
+) -> SeriesLayout:
+    """Adds ``_bucket`` (``floor(ts / width)`` with the series' own width).
 
-    The width table (one row per series) is written to the checkpoint folder
-    once, counted, and broadcast only when it is small enough.
+    The width table has one row per series. It is cached and summarised
+    first: its row count decides between a broadcast join (when small) and a
+    shuffle join, and its largest bucket count tells whether any series is
+    split at all.
     """
     keys = list(keys)
     widths = series_widths(df, keys, ts_col, target_rows)
     if not keys:
         # A single series: its one width is a scalar.
-        width = widths.first()
-        width_ms = width[WIDTH] if width is not None else _BASE_WIDTH_MS
-        return df.withColumn(BUCKET, F.floor(F.col(ts_col) / F.lit(width_ms)))
-    widths = widths.checkpoint(eager=True)
-    side = F.broadcast(widths) if widths.count() <= MAX_BROADCAST_SERIES else widths
+        row = widths.first()
+        width_ms = row[WIDTH] if row is not None else _BASE_WIDTH_MS
+        split = row is not None and row["_buckets"] > 1
+        return SeriesLayout(df.withColumn(BUCKET, F.floor(F.col(ts_col) / F.lit(width_ms))), split)
+    widths = widths.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = widths.agg(F.count(F.lit(1)).alias("n"), F.max("_buckets").alias("most")).first()
+    side = widths.select(*keys, WIDTH)
+    if summary["n"] <= MAX_BROADCAST_SERIES:
+        side = F.broadcast(side)
     joined = df.join(side, on=keys, how="left")
-    return joined.withColumn(BUCKET, F.floor(F.col(ts_col) / F.col(WIDTH))).drop(WIDTH)
+    frame = joined.withColumn(BUCKET, F.floor(F.col(ts_col) / F.col(WIDTH))).drop(WIDTH)
+    return SeriesLayout(frame, bool(summary["most"] and summary["most"] > 1))
+
+
+def with_series_buckets(
+    df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None
+) -> DataFrame:
+    """Adds ``_bucket`` with per-series widths (see :func:`bucket_series`)."""
+    return bucket_series(df, keys, ts_col, target_rows).frame
 
 
-def _ensure_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, target_rows: int) -> DataFrame:
-    return df if BUCKET in df.columns else with_series_buckets(df, keys, ts_col, target_rows)
+def _layout(df: DataFrame, keys: Sequence[str], ts_col: str, target_rows: int | None, split: bool | None) -> SeriesLayout:
+    if BUCKET not in df.columns:
+        return bucket_series(df, keys, ts_col, target_rows)
+    return SeriesLayout(df, True if split is None else split)
 
 
 def trailing_window(
@@ -87,6 +117,7 @@ def trailing_window(
     ts_col: str = "ts_ms",
     target_rows: int | None = None,
     carry: Sequence[str] = ("price",),
+    split: bool | None = None,
 ) -> DataFrame:
     """Adds window columns whose frames reach back at most ``lookback`` rows.
 
@@ -109,7 +140,11 @@ def trailing_window(
     ordered = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     whole = Window.partitionBy(*part)
 
-    base = _ensure_bucket(df, keys, ts_col, target_rows)
+    layout = _layout(df, keys, ts_col, target_rows, split)
+    base = layout.frame
+    if not layout.split:
+        # Every series lies in one bucket: the bucketed window is the whole window.
+        return base.select("*", *[fn(ordered).alias(name) for name, fn in columns.items()])
     ranked = base.withColumn("_rn", F.row_number().over(ordered)).withColumn(
         "_size", F.count(F.lit(1)).over(whole)
     )
@@ -157,6 +192,7 @@ def previous_non_null(
     output: str,
     ts_col: str = "ts_ms",
     target_rows: int | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Adds ``output``: ``value`` of the series' most recent earlier row where it is not null.
 
@@ -169,10 +205,13 @@ def previous_non_null(
         raise ValueError("the order must start with the bucketed time column")
     part = keys + [BUCKET]
     ordered = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    base = _ensure_bucket(df, keys, ts_col, target_rows)
+    layout = _layout(df, keys, ts_col, target_rows, split)
+    base = layout.frame
     in_bucket = base.withColumn(
         "_prev_in", F.last(F.col(value), ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     )
+    if not layout.split:
+        return in_bucket.withColumnRenamed("_prev_in", output)
     has_value = F.col(value).isNotNull()
     # Last non-null value of each bucket (null when it has none); max_by skips
     # rows whose ordering is null.

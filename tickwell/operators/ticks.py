@@ -19,35 +19,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date_of_millis
-from .series import BUCKET, with_series_buckets
+from .series import BUCKET, SeriesLayout, bucket_series
 
 
 def current_ticks(
     bronze: DataFrame,
     landed_col: str = "landed_at",
     delivery_stats: bool = False,
-    keep_bucket: bool = False,
-    target_rows: int | None = None,
 ) -> DataFrame:
     """One row per ``(coin_id, ts_ms)``: ``coin_id, ts_ms, date, price``.
 
     ``date`` is the UTC date of ``ts_ms`` (a stored date is ignored). With
     ``delivery_stats``, adds ``deliveries`` (rows, repeats counted) and
-    ``first_landed_at``. With ``keep_bucket``, keeps the bucket column; the
-    output is then clustered by ``(coin_id, bucket)``.
+    ``first_landed_at``. Deliveries are clustered by ``(coin_id, ts_ms)``.
     """
-    clustered = with_series_buckets(bronze, ["coin_id"], "ts_ms", target_rows).repartition("coin_id", BUCKET)
-    per_landing = clustered.groupBy("coin_id", BUCKET, "ts_ms", landed_col).agg(
+    return _reduce(bronze, landed_col, delivery_stats, None)
+
+
+def current_ticks_by_series(
+    bronze: DataFrame, landed_col: str = "landed_at", target_rows: int | None = None, keep_landing: bool = False
+) -> SeriesLayout:
+    """Current ticks with their series bucket, clustered by ``(coin_id, bucket)``.
+
+    Returns the layout, so the windows that follow know whether any series
+    spans several buckets. With ``keep_landing``, adds ``_landed_at``, the
+    latest landing time among the tick's deliveries.
+    """
+    layout = bucket_series(bronze, ["coin_id"], "ts_ms", target_rows)
+    return SeriesLayout(_reduce(bronze, landed_col, False, layout, keep_landing), layout.split)
+
+
+def _reduce(
+    bronze: DataFrame, landed_col: str, delivery_stats: bool, layout: SeriesLayout | None, keep_landing: bool = False
+) -> DataFrame:
+    keep_bucket = layout is not None
+    if keep_bucket:
+        clustered = layout.frame.repartition("coin_id", BUCKET)
+        tick_key = ["coin_id", BUCKET, "ts_ms"]
+    else:
+        clustered = bronze.repartition("coin_id", "ts_ms")
+        tick_key = ["coin_id", "ts_ms"]
+    # Both steps group by keys that contain the clustering keys, so neither
+    # needs another exchange.
+    per_landing = clustered.groupBy(*tick_key, landed_col).agg(
         F.max("price").alias("_p"), F.count(F.lit(1)).alias("_n")
     )
     aggs = [F.max_by("_p", landed_col).alias("price")]
     if delivery_stats:
         aggs += [F.sum("_n").alias("deliveries"), F.min(landed_col).alias("first_landed_at")]
-    ticks = per_landing.groupBy("coin_id", BUCKET, "ts_ms").agg(*aggs)
+    if keep_landing:
+        aggs.append(F.max(landed_col).alias("_landed_at"))
+    ticks = per_landing.groupBy(*tick_key).agg(*aggs)
     ticks = ticks.withColumn("date", utc_date_of_millis(F.col("ts_ms")))
     cols = ["coin_id", "ts_ms", "date", "price"]
     if delivery_stats:
         cols += ["deliveries", "first_landed_at"]
+    if keep_landing:
+        cols.append("_landed_at")
     if keep_bucket:
         cols.append(BUCKET)
     return ticks.select(*cols)
@@ -58,18 +86,20 @@ def daily_closes(
     date_col: str | None = None,
     ts_col: str = "ts_ms",
     keys: tuple[str, ...] = ("coin_id",),
+    unique_ticks: bool = False,
 ) -> DataFrame:
     """Per coin and UTC day: ``date``, and ``ts_ms`` and ``price`` of the close.
 
     The close is the row with the largest ``ts_ms`` among rows with a non-null
     price; ties on ``ts_ms`` take the largest price. Days without a non-null
     price have no close. ``date_col`` names a precomputed UTC date column;
-    otherwise it is derived from ``ts_ms``.
+    otherwise it is derived from ``ts_ms``. With ``unique_ticks`` (one row
+    per key and tick, as current ticks are) the per-tick step is skipped.
     """
     day = F.col(date_col) if date_col else utc_date_of_millis(F.col(ts_col))
     priced = ticks.where(F.col("price").isNotNull()).withColumn("date", day)
     # Largest price per (key, day, tick) first, so the close needs only max_by.
-    per_tick = priced.groupBy(*keys, "date", ts_col).agg(F.max("price").alias("price"))
+    per_tick = priced if unique_ticks else priced.groupBy(*keys, "date", ts_col).agg(F.max("price").alias("price"))
     return per_tick.groupBy(*keys, "date").agg(
         F.max(ts_col).alias("ts_ms"), F.max_by("price", ts_col).alias("price")
     )

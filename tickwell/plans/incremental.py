@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date_of_millis
 from ..operators.averages import LONG_PRECEDING, with_moving_averages
+from ..operators.ticks import current_ticks_by_series
 from ..sources.tables import append_table, new_workspace, overwrite_table, read_path, read_table
 from .averages import SILVER_COLUMNS
 from .loads import BRONZE_SCHEMA, GOOD_PAIRS_SQL, new_bronze_rows
@@ -27,23 +29,19 @@ STORED_COLUMNS = SILVER_COLUMNS + ["_landed_at"]
 
 
 def current_with_landing(deliveries: DataFrame) -> DataFrame:
-    """Current ticks keeping the winning landing time: ``coin_id, ts_ms, price, _landed_at``."""
-    best = F.max(F.struct(F.col("landed_at").alias("l"), F.col("price").alias("p")))
-    return deliveries.groupBy("coin_id", "ts_ms").agg(best.alias("_b")).select(
-        "coin_id", "ts_ms", F.col("_b.p").alias("price"), F.col("_b.l").alias("_landed_at")
-    )
-
+    """Current ticks keeping the winning landing time: ``coin_id, ts_ms, date, price, _landed_at``.
 
-def _with_date(ticks: DataFrame) -> DataFrame:
-    from ..functions.dates import utc_date_of_millis
-
-    return ticks.withColumn("date", utc_date_of_millis(F.col("ts_ms")))
+    The batch is small, so one aggregation keyed by tick is enough.
+    """
+    per_landing = deliveries.groupBy("coin_id", "ts_ms", "landed_at").agg(F.max("price").alias("_p"))
+    return per_landing.groupBy("coin_id", "ts_ms").agg(
+        F.max_by("_p", "landed_at").alias("price"), F.max("landed_at").alias("_landed_at")
+    ).withColumn("date", utc_date_of_millis(F.col("ts_ms")))
 
 
 def build_silver(bronze: DataFrame, path: str, index_path: str) -> None:
     """Full build: the stored silver table and its per-coin-day row index."""
-    ticks = _with_date(current_with_landing(bronze))
-    averaged = with_moving_averages(ticks)
+    averaged = with_moving_averages(current_ticks_by_series(bronze, keep_landing=True))
     averaged.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(path)
     index = read_path(bronze.sparkSession, path).groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
     overwrite_table(index, index_path)
@@ -53,7 +51,7 @@ def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path:
     """Applies one landed batch (bronze-shaped rows) to the stored silver table."""
     silver = read_path(spark, path)
     index = read_path(spark, index_path)
-    batch_ticks = _with_date(current_with_landing(batch))
+    batch_ticks = current_with_landing(batch)
     # Earliest touched day per coin; everything of that coin from there on is recomputed.
     starts = batch_ticks.groupBy("coin_id").agg(F.min("date").alias("_start"))
     # Context: the last LONG_PRECEDING non-empty stored days before the start
