@@ -255,19 +255,44 @@ class RunArgumentError(ValueError):
     """A load run's date or coin list is malformed."""
 
 
-def _run_order(runs: DataFrame, payloads: DataFrame) -> list[tuple[int, bool]]:
-    """(run_id, arguments valid) of every run with payloads, in trigger order.
+def _run_order(runs: DataFrame, payloads: DataFrame) -> list:
+    """(run_id, arguments valid, from_s, to_s) of every run with payloads, in trigger order.
 
     One row per run reaches the driver: the schedule, not the data.
     """
     with_payloads = payloads.select("run_id").distinct()
     ordered = (
-        parsed_runs(runs)
+        with_bounds(parsed_runs(runs))
         .join(with_payloads, on="run_id", how="left_semi")
-        .select("run_id", "triggered_at", (F.col("date_ok") & F.col("list_ok")).alias("ok"))
+        .select("run_id", "triggered_at", (F.col("date_ok") & F.col("list_ok")).alias("ok"), "from_s", "to_s")
         .orderBy("triggered_at", "run_id")
     )
-    return [(row.run_id, row.ok) for row in ordered.collect()]
+    return [(row.run_id, row.ok, row.from_s, row.to_s) for row in ordered.collect()]
+
+
+def merge_target(
+    spark: SparkSession, warehouse: DataFrame, inserted: str, keys: Sequence[str], from_s: int, to_s: int
+) -> DataFrame:
+    """The warehouse rows a landing of ``[from_s, to_s)`` can match, with rows inserted so far.
+
+    Landing rows have ``ts_ms`` in the range and ``date`` its UTC day, so an
+    equal tick key implies ``ts_ms`` in the range and an equal day key implies
+    ``date`` in ``[from date, to date)``. Filtering the target by these is
+    exact, reaches the Parquet scans, and prunes the date partitions of the
+    inserted rows, so a cycle reads days, not the whole warehouse.
+    """
+    lo_ms, hi_ms = from_s * 1000, to_s * 1000
+    first_day = utc_date_of_millis(F.lit(lo_ms))
+    end_day = utc_date_of_millis(F.lit(hi_ms))
+    in_days = (F.col("date") >= first_day) & (F.col("date") < end_day)
+    in_ticks = (F.col("ts_ms") >= lo_ms) & (F.col("ts_ms") < hi_ms)
+    base = warehouse.where(in_ticks if list(keys) == list(TICK_KEY) else in_days).select(*keys)
+    if not _exists(spark, inserted):
+        return base
+    own = read_path(spark, inserted, INSERTED_SCHEMA).where(in_days)
+    if list(keys) == list(TICK_KEY):
+        own = own.where(in_ticks)
+    return base.unionByName(own.select(*keys))
 
 
 def load_cycle(
@@ -277,6 +302,8 @@ def load_cycle(
     warehouse: DataFrame,
     root: str,
     keys: Sequence[str],
+    from_s: int,
+    to_s: int,
 ) -> None:
     """One cycle: land the run's rows, merge them into the warehouse, then empty landing.
 
@@ -286,10 +313,12 @@ def load_cycle(
     merge's rows are committed.
     """
     landing = f"{root}/landing"
+    inserted = f"{root}/warehouse_inserted"
     landed = candidates.where(F.col("run_id") == F.lit(run_id)).select("coin_id", "ts_ms", "date", "price")
     overwrite_table(landed, landing)
-    merged = insert_only(read_path(spark, landing), warehouse, keys).withColumn("run_id", F.lit(run_id).cast("long"))
-    append_table(merged, f"{root}/warehouse_inserted")
+    target = merge_target(spark, warehouse, inserted, keys, from_s, to_s)
+    merged = insert_only(read_path(spark, landing), target, keys).withColumn("run_id", F.lit(run_id).cast("long"))
+    append_table(merged, inserted, partition_by=["date"])
     truncate_table(spark, landing, TICK_SCHEMA)
 
 
@@ -300,15 +329,12 @@ def _replay(
     dedupe: bool,
     workspace: str | None,
     job: str,
-    run_ids: Sequence[int] | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     root = workspace or new_workspace(spark, job)
     runs = read_table(spark, data_dir, "load_runs")
     payloads = read_table(spark, data_dir, "price_payloads")
     order = _run_order(runs, payloads)
-    if run_ids is not None:
-        order = [item for item in order if item[0] in set(run_ids)]
     # Parse every response once; each cycle then reads its run's partition.
     staged = f"{root}/landing_candidates"
     if not _exists(spark, f"{staged}/_SUCCESS"):
@@ -319,15 +345,15 @@ def _replay(
     if _exists(spark, progress):
         finished = {row.run_id for row in read_path(spark, progress).collect()}
     inserted = f"{root}/warehouse_inserted"
+    warehouse = read_table(spark, data_dir, "warehouse_ticks")
     done_now = 0
-    for run_id, valid in order:
+    for run_id, valid, from_s, to_s in order:
         if run_id in finished:
             continue
         if stop_after is not None and done_now >= stop_after:
             break
         if valid:
-            warehouse = layered(spark, read_table(spark, data_dir, "warehouse_ticks"), inserted, INSERTED_SCHEMA)
-            load_cycle(spark, candidates, run_id, warehouse, root, keys)
+            load_cycle(spark, candidates, run_id, warehouse, root, keys, from_s, to_s)
         spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(progress)
         done_now += 1
     if not _exists(spark, inserted):
@@ -369,6 +395,7 @@ def hourly_incremental_load(
         if not order:
             raise RunArgumentError("no run has responses")
         run_id = order[0][0]
+    bounds = {item[0]: (item[2], item[3]) for item in order}
     args = parsed_runs(runs.where(F.col("run_id") == F.lit(run_id))).select("mydate", "coin_list", "date_ok", "list_ok").collect()
     if not args:
         raise RunArgumentError(f"unknown run {run_id}")
@@ -378,8 +405,8 @@ def hourly_incremental_load(
         raise RunArgumentError(f"run {run_id}: bad coin list")
     candidates = landing_candidates(runs.where(F.col("run_id") == F.lit(run_id)), payloads.where(F.col("run_id") == F.lit(run_id)))
     inserted = f"{root}/warehouse_inserted"
-    warehouse = layered(spark, read_table(spark, data_dir, "warehouse_ticks"), inserted, INSERTED_SCHEMA)
-    load_cycle(spark, candidates, run_id, warehouse, root, TICK_KEY)
+    from_s, to_s = bounds.get(run_id) or with_bounds(parsed_runs(runs.where(F.col("run_id") == F.lit(run_id)))).select("from_s", "to_s").first()
+    load_cycle(spark, candidates, run_id, read_table(spark, data_dir, "warehouse_ticks"), root, TICK_KEY, from_s, to_s)
     return (
         read_path(spark, inserted, INSERTED_SCHEMA)
         .where(F.col("run_id") == F.lit(run_id))

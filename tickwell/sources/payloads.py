@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payloads import explode_pairs, with_payload_verdict
+from ..operators.pick import pick_first
 
 REJECT_COLUMNS = ["payload_id", "run_id", "coin_id", "status", "reason"]
 
@@ -37,5 +38,5 @@ def latest_response_wins(rows: DataFrame, keys: list[str]) -> DataFrame:
     Ties on ``fetched_at`` go to the larger ``payload_id``, then to the later
     position in the array. Null prices are kept.
     """
-    pick = F.max(F.struct("fetched_at", "payload_id", "pos", "price")).getField("price")
-    return rows.groupBy(*keys).agg(pick.alias("price"))
+    order = [("fetched_at", False), ("payload_id", False), ("pos", False)]
+    return pick_first(rows, keys, order, "price").drop("fetched_at")

@@ -89,9 +89,29 @@ def save_as_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str =
     df.write.format(fmt).mode(mode).saveAsTable(name)
 
 
+def truncate_catalog_table(spark: SparkSession, name: str) -> None:
+    """Empties a managed catalog table and keeps its schema (``TRUNCATE TABLE``)."""
+    spark.sql(f"TRUNCATE TABLE {quote_name(name)}")
+
+
+def quote_name(name: str) -> str:
+    """Back-quotes each part of a possibly qualified table name."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """One DataFrame of several batches with the same columns (``UNION ALL`` by name)."""
+    if not frames:
+        raise ValueError("no batches to union")
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame)
+    return combined
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Reads a whole catalog table, as ``select * from name`` does."""
-    return spark.table(name)
+    return spark.sql(f"SELECT * FROM {quote_name(name)}")
 
 
 def read_format(spark: SparkSession, fmt: str, options: dict[str, str] | None = None, path: str | None = None) -> DataFrame:

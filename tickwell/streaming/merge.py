@@ -39,12 +39,18 @@ def merge_batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        rows = batch.select("coin_id", "ts_ms", "date", "price", "run_id", "landed_at").persist()
+        # An equal key implies the target row lies within the batch's range of
+        # that key's time column, so the target is read for that range only.
+        column = "ts_ms" if "ts_ms" in keys else "date"
+        lo, hi = rows.agg(F.min(column), F.max(column)).first()
         earlier = read_batches(spark, sink, INSERTED_SCHEMA, before=batch_id)
-        target = warehouse.select(*keys).unionByName(earlier.select(*keys))
-        rows = batch.select("coin_id", "ts_ms", "date", "price", "run_id", "landed_at")
+        in_range = (F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi))
+        target = warehouse.where(in_range).select(*keys).unionByName(earlier.where(in_range).select(*keys))
         run_start = F.min("landed_at").over(Window.partitionBy("run_id"))
         ordered = rows.withColumn("_run_start", run_start)
         inserted = first_delivery_wins(ordered, target, keys, ["_run_start", "run_id"])
         write_batch(inserted.select("coin_id", "ts_ms", "date", "price", "run_id"), sink, batch_id)
+        rows.unpersist()
 
     return write
