@@ -14,7 +14,11 @@ narrow buckets, a sparse one a single wide bucket), and run the window per
   per-bucket carry computed over bucket summaries.
 
 Bucket-level work is over one row per bucket, which is small even for a hot
-key. Results equal the single-partition window exactly.
+key. When no series spans more than one bucket, the halo steps are skipped and
+the window runs directly. Results equal the single-partition window exactly.
+
+Widths follow a series' average density, so a series much denser in one
+period than elsewhere gets larger buckets in that period.
 """
 
 from __future__ import annotations
@@ -23,7 +27,6 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 

@@ -390,28 +390,26 @@ def hourly_incremental_load(
     root = workspace or new_workspace(spark, "hourly_load")
     runs = read_table(spark, data_dir, "load_runs")
     payloads = read_table(spark, data_dir, "price_payloads")
-    order = _run_order(runs, payloads)
     if run_id is None:
+        order = _run_order(runs, payloads)
         if not order:
             raise RunArgumentError("no run has responses")
         run_id = order[0][0]
-    bounds = {item[0]: (item[2], item[3]) for item in order}
-    args = parsed_runs(runs.where(F.col("run_id") == F.lit(run_id))).select("mydate", "coin_list", "date_ok", "list_ok").collect()
-    if not args:
+    this_run = F.col("run_id") == F.lit(run_id)
+    args = with_bounds(parsed_runs(runs.where(this_run))).select(
+        "mydate", "date_ok", "list_ok", "from_s", "to_s"
+    ).first()
+    if args is None:
         raise RunArgumentError(f"unknown run {run_id}")
-    if not args[0].date_ok:
-        raise RunArgumentError(f"run {run_id}: bad date {args[0].mydate!r}")
-    if not args[0].list_ok:
+    if not args.date_ok:
+        raise RunArgumentError(f"run {run_id}: bad date {args.mydate!r}")
+    if not args.list_ok:
         raise RunArgumentError(f"run {run_id}: bad coin list")
-    candidates = landing_candidates(runs.where(F.col("run_id") == F.lit(run_id)), payloads.where(F.col("run_id") == F.lit(run_id)))
-    inserted = f"{root}/warehouse_inserted"
-    from_s, to_s = bounds.get(run_id) or with_bounds(parsed_runs(runs.where(F.col("run_id") == F.lit(run_id)))).select("from_s", "to_s").first()
-    load_cycle(spark, candidates, run_id, read_table(spark, data_dir, "warehouse_ticks"), root, TICK_KEY, from_s, to_s)
-    return (
-        read_path(spark, inserted, INSERTED_SCHEMA)
-        .where(F.col("run_id") == F.lit(run_id))
-        .select("coin_id", "ts_ms", "date", "price")
-    )
+    candidates = landing_candidates(runs.where(this_run), payloads.where(this_run))
+    warehouse = read_table(spark, data_dir, "warehouse_ticks")
+    load_cycle(spark, candidates, run_id, warehouse, root, TICK_KEY, args.from_s, args.to_s)
+    inserted = read_path(spark, f"{root}/warehouse_inserted", INSERTED_SCHEMA)
+    return inserted.where(this_run).select("coin_id", "ts_ms", "date", "price")
 
 
 # ---------------------------------------------------------- merge previews
