@@ -79,3 +79,35 @@ def test_crossovers_alternate_and_skip_the_first_side(spark):
     df = spark.createDataFrame([("c", i + 1, float(p)) for i, p in enumerate(prices)], "coin_id string, ts_ms bigint, price double")
     got = [(r.ts_ms, r.signal) for r in tick_signals(with_moving_averages(df)).orderBy("ts_ms").collect()]
     assert got == [(8, "BUY"), (11, "SELL")]
+
+
+def _bursty(spark):
+    rows = [("b", 1_700_000_000_000 + i * 86_400_000, float(i)) for i in range(60)]
+    burst_start = 1_700_000_000_000 + 30 * 86_400_000 + 1
+    rows += [("b", burst_start + i * 7, float(i % 13)) for i in range(600)]
+    rows += [("flat", 1_700_000_000_000 + i * 3_600_000, float(i)) for i in range(50)]
+    return spark.createDataFrame(rows, "coin_id string, ts_ms bigint, price double")
+
+
+def test_dense_periods_are_split_again(spark):
+    from tickwell.operators.series import BUCKET, bucket_series
+
+    layout = bucket_series(_bursty(spark), ["coin_id"], target_rows=10)
+    assert layout.split
+    largest = layout.frame.groupBy("coin_id", BUCKET).count().agg(F.max("count")).first()[0]
+    assert largest <= 4 * 10 * 2
+    # Buckets follow time order within each series.
+    w = Window.partitionBy("coin_id").orderBy("ts_ms")
+    out_of_order = layout.frame.withColumn("_prev", F.lag(BUCKET).over(w)).where(F.col("_prev") > F.col(BUCKET))
+    assert out_of_order.count() == 0
+
+
+def test_trailing_window_over_a_burst_matches_plain_window(spark):
+    df = _bursty(spark)
+    got = trailing_window(
+        df, ["coin_id"], ["ts_ms"], 20, {"a20": lambda w: F.avg("price").over(w.rowsBetween(-20, 0))}, target_rows=10
+    ).select("coin_id", "ts_ms", "a20")
+    w = Window.partitionBy("coin_id").orderBy("ts_ms")
+    want = df.select("coin_id", "ts_ms", F.avg("price").over(w.rowsBetween(-20, 0)).alias("a20"))
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    assert ok, msg

@@ -40,7 +40,11 @@ TARGET_BUCKET_ROWS = 200_000
 # Series at most this many are joined to their widths by broadcast; above it
 # the widths join is a shuffle join, which adaptive execution splits if skewed.
 MAX_BROADCAST_SERIES = 500_000
-_BASE_WIDTH_MS = 1_000
+# A bucket with more than this many times the target rows is split again,
+# at most this many times.
+REFINE_FACTOR = 4
+MAX_REFINEMENTS = 3
+_BASE_WIDTH_MS = 1
 
 
 class SeriesLayout(NamedTuple):
@@ -50,52 +54,87 @@ class SeriesLayout(NamedTuple):
     split: bool
 
 
+def _power_of_two_width(span_ms: Column, rows: Column, target_rows: int) -> Column:
+    """``2^k`` ms giving about ``target_rows`` rows per bucket at the given density."""
+    ideal = span_ms.cast("double") * F.lit(float(target_rows)) / rows / F.lit(float(_BASE_WIDTH_MS))
+    exponent = F.least(F.greatest(F.ceil(F.log2(F.greatest(ideal, F.lit(1.0)))), F.lit(0)), F.lit(45))
+    width = (F.lit(_BASE_WIDTH_MS) * F.pow(F.lit(2), exponent)).cast("long")
+    return F.coalesce(width, F.lit(_BASE_WIDTH_MS).cast("long"))
+
+
 def series_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None) -> DataFrame:
     """Per series: a bucket width in ms giving about ``target_rows`` rows per bucket.
 
-    Widths are ``1 s x 2^k``, from the series' row count and time span, so a
+    Widths are ``2^k`` ms, from the series' row count and time span, so a
     hot series gets narrow buckets and a sparse one a single wide bucket.
-    Also returns ``_buckets``, the number of buckets the series spans.
+    Also returns ``_rows`` and ``_buckets``, the number of buckets it spans.
     """
     target_rows = target_rows or TARGET_BUCKET_ROWS
     stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last")
+        F.count(F.lit(1)).alias("_rows"), F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last")
     )
     span = F.col("_last") - F.col("_first") + 1
-    ideal = span.cast("double") * F.lit(float(target_rows)) / F.col("_n") / F.lit(float(_BASE_WIDTH_MS))
-    exponent = F.least(F.greatest(F.ceil(F.log2(F.greatest(ideal, F.lit(1.0)))), F.lit(0)), F.lit(45))
-    width = F.coalesce((F.lit(_BASE_WIDTH_MS) * F.pow(F.lit(2), exponent)).cast("long"), F.lit(_BASE_WIDTH_MS).cast("long"))
-    sized = stats.select(*keys, "_first", "_last", width.alias(WIDTH))
+    sized = stats.select(*keys, "_rows", "_first", "_last", _power_of_two_width(span, F.col("_rows"), target_rows).alias(WIDTH))
     buckets = F.floor(F.col("_last") / F.col(WIDTH)) - F.floor(F.col("_first") / F.col(WIDTH)) + 1
-    return sized.select(*keys, WIDTH, F.coalesce(buckets, F.lit(1)).alias("_buckets"))
+    return sized.select(*keys, WIDTH, "_rows", F.coalesce(buckets, F.lit(1)).alias("_buckets"))
+
+
+def _small_enough(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast when its counted size allows, else as it is."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_SERIES else table
 
 
 def bucket_series(
     df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None
 ) -> SeriesLayout:
-    """Adds ``_bucket`` (``floor(ts / width)`` with the series' own width).
-
-    The width table has one row per series. It is cached and summarised
-    first: its row count decides between a broadcast join (when small) and a
-    shuffle join, and its largest bucket count tells whether any series is
-    split at all.
+    """Adds ``_bucket``, the start (in ms) of the row's time bucket within its series.
+
+    Widths come from each series' average density (:func:`series_widths`).
+    Where a series is dense in one period, a bucket of that width may hold
+    many more rows than intended; such buckets (over ``REFINE_FACTOR`` times
+    the target) are counted and re-split with a finer power-of-two width. A
+    bucket's id is its start time, so coarse and refined buckets order
+    correctly. Width tables are cached and counted first; each is broadcast
+    only when small, otherwise joined by shuffle.
     """
     keys = list(keys)
+    target_rows = target_rows or TARGET_BUCKET_ROWS
     widths = series_widths(df, keys, ts_col, target_rows)
     if not keys:
         # A single series: its one width is a scalar.
         row = widths.first()
-        width_ms = row[WIDTH] if row is not None else _BASE_WIDTH_MS
-        split = row is not None and row["_buckets"] > 1
-        return SeriesLayout(df.withColumn(BUCKET, F.floor(F.col(ts_col) / F.lit(width_ms))), split)
-    widths = widths.persist(StorageLevel.MEMORY_AND_DISK)
-    summary = widths.agg(F.count(F.lit(1)).alias("n"), F.max("_buckets").alias("most")).first()
-    side = widths.select(*keys, WIDTH)
-    if summary["n"] <= MAX_BROADCAST_SERIES:
-        side = F.broadcast(side)
-    joined = df.join(side, on=keys, how="left")
-    frame = joined.withColumn(BUCKET, F.floor(F.col(ts_col) / F.col(WIDTH))).drop(WIDTH)
-    return SeriesLayout(frame, bool(summary["most"] and summary["most"] > 1))
+        if row is None:
+            return SeriesLayout(df.withColumn(BUCKET, F.lit(0).cast("long")), False)
+        layout = df.withColumn(WIDTH, F.lit(row[WIDTH]).cast("long"))
+        most_rows, most_buckets = row["_rows"], row["_buckets"]
+    else:
+        widths = widths.persist(StorageLevel.MEMORY_AND_DISK)
+        summary = widths.agg(F.max("_rows").alias("rows"), F.max("_buckets").alias("buckets")).first()
+        most_rows, most_buckets = summary["rows"] or 0, summary["buckets"] or 1
+        layout = df.join(_small_enough(widths.select(*keys, WIDTH)), on=keys, how="left")
+    coarse = F.floor(F.col(ts_col) / F.col(WIDTH)) * F.col(WIDTH)
+    refined = False
+    # Only a series this large can hold an oversized bucket.
+    for _ in range(MAX_REFINEMENTS if most_rows > REFINE_FACTOR * target_rows else 0):
+        counts = layout.groupBy(*keys, coarse.alias("_coarse"), WIDTH).agg(
+            F.count(F.lit(1)).alias("_n"), (F.max(ts_col) - F.min(ts_col) + 1).alias("_span")
+        )
+        # Finer widths are powers of two no wider than the bucket, so they nest in it.
+        fine = F.least(_power_of_two_width(F.col("_span"), F.col("_n"), target_rows), F.col(WIDTH))
+        dense = (
+            counts.where(F.col("_n") > REFINE_FACTOR * target_rows)
+            .select(*keys, "_coarse", WIDTH, fine.alias("_fine"))
+            .where(F.col("_fine") < F.col(WIDTH))
+            .drop(WIDTH)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        if dense.count() == 0:
+            break
+        refined = True
+        layout = layout.withColumn("_coarse", coarse).join(_small_enough(dense), on=keys + ["_coarse"], how="left")
+        layout = layout.withColumn(WIDTH, F.coalesce(F.col("_fine"), F.col(WIDTH))).drop("_coarse", "_fine")
+    frame = layout.withColumn(BUCKET, coarse.cast("long")).drop(WIDTH)
+    return SeriesLayout(frame, bool(most_buckets > 1 or refined))
 
 
 def with_series_buckets(
