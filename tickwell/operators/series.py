@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 WIDTH = "_width"
+ORIGIN = "_origin"
 
 # Rows a bucket should hold on average: large enough that the halo work per
 # bucket is negligible, small enough that one bucket is a modest task.
@@ -75,8 +76,12 @@ def series_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", tar
     )
     span = F.col("_last") - F.col("_first") + 1
     sized = stats.select(*keys, "_rows", "_first", "_last", _power_of_two_width(span, F.col("_rows"), target_rows).alias(WIDTH))
-    buckets = F.floor(F.col("_last") / F.col(WIDTH)) - F.floor(F.col("_first") / F.col(WIDTH)) + 1
-    return sized.select(*keys, WIDTH, "_rows", F.coalesce(buckets, F.lit(1)).alias("_buckets"))
+    # Buckets start at the series' first tick, so a series of at most
+    # target_rows rows is exactly one bucket.
+    buckets = F.floor((F.col("_last") - F.col("_first")) / F.col(WIDTH)) + 1
+    return sized.select(
+        *keys, F.col("_first").alias(ORIGIN), WIDTH, "_rows", F.coalesce(buckets, F.lit(1)).alias("_buckets")
+    )
 
 
 def _small_enough(table: DataFrame) -> DataFrame:
@@ -89,6 +94,8 @@ def bucket_series(
 ) -> SeriesLayout:
     """Adds ``_bucket``, the start (in ms) of the row's time bucket within its series.
 
+    A series' buckets start at its first tick.
+
     Widths come from each series' average density (:func:`series_widths`).
     Where a series is dense in one period, a bucket of that width may hold
     many more rows than intended; such buckets (over ``REFINE_FACTOR`` times
@@ -105,21 +112,21 @@ def bucket_series(
         row = widths.first()
         if row is None:
             return SeriesLayout(df.withColumn(BUCKET, F.lit(0).cast("long")), False)
-        layout = df.withColumn(WIDTH, F.lit(row[WIDTH]).cast("long"))
+        layout = df.withColumn(WIDTH, F.lit(row[WIDTH]).cast("long")).withColumn(ORIGIN, F.lit(row[ORIGIN]).cast("long"))
         most_rows, most_buckets = row["_rows"], row["_buckets"]
     else:
         widths = widths.persist(StorageLevel.MEMORY_AND_DISK)
         summary = widths.agg(F.max("_rows").alias("rows"), F.max("_buckets").alias("buckets")).first()
         most_rows, most_buckets = summary["rows"] or 0, summary["buckets"] or 1
-        layout = df.join(_small_enough(widths.select(*keys, WIDTH)), on=keys, how="left")
-    coarse = F.floor(F.col(ts_col) / F.col(WIDTH)) * F.col(WIDTH)
+        layout = df.join(_small_enough(widths.select(*keys, ORIGIN, WIDTH)), on=keys, how="left")
+    coarse = F.col(ORIGIN) + F.floor((F.col(ts_col) - F.col(ORIGIN)) / F.col(WIDTH)) * F.col(WIDTH)
     refined = False
     # Only a series this large can hold an oversized bucket.
     for _ in range(MAX_REFINEMENTS if most_rows > REFINE_FACTOR * target_rows else 0):
         counts = layout.groupBy(*keys, coarse.alias("_coarse"), WIDTH).agg(
             F.count(F.lit(1)).alias("_n"), (F.max(ts_col) - F.min(ts_col) + 1).alias("_span")
         )
-        # Finer widths are powers of two no wider than the bucket, so they nest in it.
+        # A dense bucket is re-cut from its own start with a finer width.
         fine = F.least(_power_of_two_width(F.col("_span"), F.col("_n"), target_rows), F.col(WIDTH))
         dense = (
             counts.where(F.col("_n") > REFINE_FACTOR * target_rows)
@@ -132,8 +139,12 @@ def bucket_series(
             break
         refined = True
         layout = layout.withColumn("_coarse", coarse).join(_small_enough(dense), on=keys + ["_coarse"], how="left")
-        layout = layout.withColumn(WIDTH, F.coalesce(F.col("_fine"), F.col(WIDTH))).drop("_coarse", "_fine")
-    frame = layout.withColumn(BUCKET, coarse.cast("long")).drop(WIDTH)
+        layout = (
+            layout.withColumn(ORIGIN, F.when(F.col("_fine").isNotNull(), F.col("_coarse")).otherwise(F.col(ORIGIN)))
+            .withColumn(WIDTH, F.coalesce(F.col("_fine"), F.col(WIDTH)))
+            .drop("_coarse", "_fine")
+        )
+    frame = layout.withColumn(BUCKET, coarse.cast("long")).drop(WIDTH, ORIGIN)
     return SeriesLayout(frame, bool(most_buckets > 1 or refined))
 
 
