@@ -217,3 +217,37 @@ def test_fetch_runs_every_request_once(spark, data_dir):
     fetched = fetch_histories(requested, fetcher, parallelism=4)
     assert fetched.count() == requested.count()
     assert fetched.where("status = 200").count() == requested.count()
+
+
+def test_http_fetcher_builds_urls_and_retries_rate_limits(monkeypatch):
+    import io
+    import urllib.error
+
+    from tickwell.sources import fetch
+
+    calls = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout):
+        calls.append((request.full_url, dict(request.header_items())))
+        if len(calls) == 1:
+            # A rate-limit answer made up for the test.
+            raise urllib.error.HTTPError(request.full_url, 429, "slow down", {}, io.BytesIO(b'{"status":{}}'))
+        return Response(b'{"prices":[]}')
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(fetch.time, "sleep", lambda s: None)
+    # The key below is a placeholder made up for the test.
+    fetcher = fetch.HttpFetcher("https://prices.example/api/v3/", api_key="test-key", retries=2)
+    request = {"path": "coins/aurelion/market_chart/range", "vs_currency": "USD", "from_s": 1, "to_s": 2}
+    assert fetcher(request) == (200, '{"prices":[]}')
+    assert calls[0][0] == "https://prices.example/api/v3/coins/aurelion/market_chart/range?vs_currency=USD&from=1&to=2"
+    assert len(calls) == 2 and calls[1][1].get("X-api-key") == "test-key"

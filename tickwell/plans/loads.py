@@ -427,9 +427,11 @@ def day_key_lost_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = read_table(spark, data_dir, "warehouse_ticks").select(
         "coin_id", "ts_ms", utc_date_of_millis(F.col("ts_ms")).alias("date")
     )
+    # The anti-join on the tick key comes first: current ticks are already
+    # clustered by it, so only the warehouse side moves.
     return (
-        ticks.join(warehouse.select("coin_id", "date"), on=["coin_id", "date"], how="left_semi")
-        .join(warehouse.select("coin_id", "ts_ms"), on=["coin_id", "ts_ms"], how="left_anti")
+        ticks.join(warehouse.select("coin_id", "ts_ms"), on=["coin_id", "ts_ms"], how="left_anti")
+        .join(warehouse.select("coin_id", "date"), on=["coin_id", "date"], how="left_semi")
         .select("coin_id", "ts_ms", "date", "price")
     )
 

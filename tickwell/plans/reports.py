@@ -23,7 +23,7 @@ def landing_dedup(spark: SparkSession, data_dir: str, target: str | None = None)
 LANDING_DEDUP_SQL = """
 SELECT coin_id, ts_ms, CAST(epoch_ms(ts_ms) AS DATE) AS date,
        max(price) FILTER (WHERE landed_at = last_landed) AS price,
-       count(*) AS deliveries, min(landed_at) AS first_landed_at
+       count(*) AS deliveries, timezone('UTC', min(landed_at)) AS first_landed_at
 FROM (SELECT *, max(landed_at) OVER (PARTITION BY coin_id, ts_ms) AS last_landed FROM bronze_ticks)
 GROUP BY coin_id, ts_ms
 """
@@ -308,7 +308,7 @@ def time_range_filter(spark: SparkSession, data_dir: str, start: str = "2024-05-
 
 
 TIME_RANGE_FILTER_SQL = """
-SELECT coin_id, ts_ms, date, price, run_id, landed_at FROM bronze_ticks
+SELECT coin_id, ts_ms, date, price, run_id, timezone('UTC', landed_at) AS landed_at FROM bronze_ticks
 WHERE ts_ms >= 1714521600000 AND ts_ms < 1715126400000
 """
 
