@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,9 @@ def merge_batch_writer(
         earlier = read_batches(spark, sink, INSERTED_SCHEMA, before=batch_id)
         in_range = (F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi))
         target = warehouse.where(in_range).select(*keys).unionByName(earlier.where(in_range).select(*keys))
-        run_start = F.min("landed_at").over(Window.partitionBy("run_id"))
-        ordered = rows.withColumn("_run_start", run_start)
+        # One row per run: when each run started landing.
+        starts = rows.groupBy("run_id").agg(F.min("landed_at").alias("_run_start"))
+        ordered = rows.join(starts, on="run_id")
         inserted = first_delivery_wins(ordered, target, keys, ["_run_start", "run_id"])
         write_batch(inserted.select("coin_id", "ts_ms", "date", "price", "run_id"), sink, batch_id)
         rows.unpersist()
