@@ -30,19 +30,32 @@ GROUP BY coin_id, ts_ms
 
 
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks whose deliveries carry two or more distinct non-null prices."""
-    bronze = read_table(spark, data_dir, "bronze_ticks")
-    current = F.max(F.struct("landed_at", "price")).getField("price")
-    return (
-        bronze.groupBy("coin_id", "ts_ms")
+    """Ticks whose deliveries carry two or more distinct non-null prices.
+
+    Deliveries are clustered once by tick; the price statistics and the
+    current price are both computed on that clustering and joined without
+    another shuffle.
+    """
+    bronze = read_table(spark, data_dir, "bronze_ticks").select("coin_id", "ts_ms", "price", "landed_at")
+    clustered = bronze.repartition("coin_id", "ts_ms")
+    disputed = (
+        clustered.groupBy("coin_id", "ts_ms")
         .agg(
             F.count_distinct("price").alias("prices"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            current.alias("current_price"),
         )
         .where(F.col("prices") >= 2)
     )
+    current = (
+        clustered.groupBy("coin_id", "ts_ms", "landed_at")
+        .agg(F.max("price").alias("_p"))
+        .groupBy("coin_id", "ts_ms")
+        .agg(F.max_by("_p", "landed_at").alias("current_price"))
+    )
+    return disputed.join(current, on=["coin_id", "ts_ms"]).select(
+        "coin_id", "ts_ms", "prices", "min_price", "max_price", "current_price"
+    )
 
 
 PRICE_CORRECTIONS_SQL = """
