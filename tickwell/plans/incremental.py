@@ -77,6 +77,8 @@ def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path:
         .agg(F.max(F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p"))).alias("_b"))
         .select("coin_id", "ts_ms", "date", F.col("_b.p").alias("price"), F.col("_b.l").alias("_landed_at"))
     )
+    # Written once: the window below sizes its buckets from it and then reads it again.
+    merged = overwrite_table(merged, f"{scratch}/recompute_input")
     recomputed = with_moving_averages(merged).join(region_days, on=["coin_id", "date"], how="left_semi")
     # Rewritten partitions: every date of the region, with untouched coins kept as stored.
     dates = region_days.select("date").distinct()
