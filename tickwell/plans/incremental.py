@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import utc_date_of_millis
 from ..operators.averages import LONG_PRECEDING, with_moving_averages
@@ -26,6 +27,18 @@ from .averages import SILVER_COLUMNS
 from .loads import BRONZE_SCHEMA, GOOD_PAIRS_SQL, new_bronze_rows
 
 STORED_COLUMNS = SILVER_COLUMNS + ["_landed_at"]
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("moving_avg_5", T.DoubleType()),
+        T.StructField("moving_avg_20", T.DoubleType()),
+        T.StructField("_landed_at", T.TimestampType()),
+    ]
+)
+INDEX_SCHEMA = "coin_id string, date date, rows bigint"
 
 
 def current_with_landing(deliveries: DataFrame) -> DataFrame:
@@ -43,14 +56,14 @@ def build_silver(bronze: DataFrame, path: str, index_path: str) -> None:
     """Full build: the stored silver table and its per-coin-day row index."""
     averaged = with_moving_averages(current_ticks_by_series(bronze, keep_landing=True))
     averaged.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(path)
-    index = read_path(bronze.sparkSession, path).groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
+    index = read_path(bronze.sparkSession, path, STORED_SCHEMA).groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
     overwrite_table(index, index_path)
 
 
 def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path: str, scratch: str) -> None:
     """Applies one landed batch (bronze-shaped rows) to the stored silver table."""
-    silver = read_path(spark, path)
-    index = read_path(spark, index_path)
+    silver = read_path(spark, path, STORED_SCHEMA)
+    index = read_path(spark, index_path, INDEX_SCHEMA)
     batch_ticks = current_with_landing(batch)
     # Earliest touched day per coin; everything of that coin from there on is recomputed.
     starts = batch_ticks.groupBy("coin_id").agg(F.min("date").alias("_start"))
@@ -91,12 +104,12 @@ def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path:
     kept.select(*STORED_COLUMNS).unionByName(recomputed.select(*STORED_COLUMNS)).write.mode("overwrite").partitionBy(
         "date"
     ).parquet(staged)
-    rewritten = read_path(spark, staged)
+    rewritten = read_path(spark, staged, STORED_SCHEMA)
     rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     fresh_counts = rewritten.groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
     new_index = index.join(fresh_counts.select("date").distinct(), on="date", how="left_anti").unionByName(fresh_counts)
     overwrite_table(new_index, f"{scratch}/index")
-    overwrite_table(read_path(spark, f"{scratch}/index"), index_path)
+    overwrite_table(read_path(spark, f"{scratch}/index", INDEX_SCHEMA), index_path)
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -115,7 +128,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str, workspace: st
     append_table(batch, appended)
     batch_rows = read_path(spark, appended, BRONZE_SCHEMA)
     refresh_silver(spark, batch_rows, silver_path, index_path, f"{root}/scratch")
-    return read_path(spark, silver_path).select(*SILVER_COLUMNS)
+    return read_path(spark, silver_path, STORED_SCHEMA).select(*SILVER_COLUMNS)
 
 
 SILVER_INCREMENTAL_REFRESH_SQL = f"""

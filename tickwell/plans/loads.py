@@ -315,9 +315,9 @@ def load_cycle(
     landing = f"{root}/landing"
     inserted = f"{root}/warehouse_inserted"
     landed = candidates.where(F.col("run_id") == F.lit(run_id)).select("coin_id", "ts_ms", "date", "price")
-    overwrite_table(landed, landing)
+    landed = overwrite_table(landed, landing)
     target = merge_target(spark, warehouse, inserted, keys, from_s, to_s)
-    merged = insert_only(read_path(spark, landing), target, keys).withColumn("run_id", F.lit(run_id).cast("long"))
+    merged = insert_only(landed, target, keys).withColumn("run_id", F.lit(run_id).cast("long"))
     append_table(merged, inserted, partition_by=["date"])
     truncate_table(spark, landing, TICK_SCHEMA)
 
@@ -337,9 +337,10 @@ def _replay(
     order = _run_order(runs, payloads)
     # Parse every response once; each cycle then reads its run's partition.
     staged = f"{root}/landing_candidates"
+    fresh = landing_candidates(runs, payloads, dedupe)
     if not _exists(spark, f"{staged}/_SUCCESS"):
-        overwrite_table(landing_candidates(runs, payloads, dedupe), staged, partition_by=["run_id"])
-    candidates = read_path(spark, staged)
+        overwrite_table(fresh, staged, partition_by=["run_id"])
+    candidates = read_path(spark, staged, fresh.schema)
     progress = f"{root}/finished_runs"
     finished = set()
     if _exists(spark, progress):

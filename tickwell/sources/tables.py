@@ -63,12 +63,16 @@ def read_path(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replaces the table at ``path`` (rows and schema) and returns it read back."""
+    """Replaces the table at ``path`` (rows and schema) and returns it read back.
+
+    The read uses the written schema, so an empty partitioned table (which
+    has no files to infer a schema from) reads back as an empty table.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
