@@ -55,7 +55,10 @@ def current_with_landing(deliveries: DataFrame) -> DataFrame:
 def build_silver(bronze: DataFrame, path: str, index_path: str) -> None:
     """Full build: the stored silver table and its per-coin-day row index."""
     averaged = with_moving_averages(current_ticks_by_series(bronze, keep_landing=True))
-    averaged.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(path)
+    # Range-partitioning by (date, coin) before the partitioned write keeps each
+    # task to a few dates, so the table gets few files per date.
+    stored = averaged.select(*STORED_COLUMNS).repartitionByRange("date", "coin_id")
+    stored.write.mode("overwrite").partitionBy("date").parquet(path)
     index = read_path(bronze.sparkSession, path, STORED_SCHEMA).groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
     overwrite_table(index, index_path)
 

@@ -21,6 +21,7 @@ from ..sources.tables import (
     append_table,
     new_workspace,
     overwrite_table,
+    path_exists,
     read_path,
     read_table,
     truncate_table,
@@ -41,17 +42,10 @@ BRONZE_SCHEMA = T.StructType(
 INSERTED_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField("run_id", T.LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def layered(spark: SparkSession, base: DataFrame, own_path: str, schema: T.StructType) -> DataFrame:
     """A table made of a read-only input and the rows this job appended at ``own_path``."""
     cols = [f.name for f in schema.fields if f.name in base.columns]
-    if not _exists(spark, own_path):
+    if not path_exists(spark, own_path):
         return base.select(*cols)
     return base.select(*cols).unionByName(read_path(spark, own_path, schema).select(*cols))
 
@@ -287,7 +281,7 @@ def merge_target(
     in_days = (F.col("date") >= first_day) & (F.col("date") < end_day)
     in_ticks = (F.col("ts_ms") >= lo_ms) & (F.col("ts_ms") < hi_ms)
     base = warehouse.where(in_ticks if list(keys) == list(TICK_KEY) else in_days).select(*keys)
-    if not _exists(spark, inserted):
+    if not path_exists(spark, inserted):
         return base
     own = read_path(spark, inserted, INSERTED_SCHEMA).where(in_days)
     if list(keys) == list(TICK_KEY):
@@ -338,12 +332,12 @@ def _replay(
     # Parse every response once; each cycle then reads its run's partition.
     staged = f"{root}/landing_candidates"
     fresh = landing_candidates(runs, payloads, dedupe)
-    if not _exists(spark, f"{staged}/_SUCCESS"):
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
         overwrite_table(fresh, staged, partition_by=["run_id"])
     candidates = read_path(spark, staged, fresh.schema)
     progress = f"{root}/finished_runs"
     finished = set()
-    if _exists(spark, progress):
+    if path_exists(spark, progress):
         finished = {row.run_id for row in read_path(spark, progress).collect()}
     inserted = f"{root}/warehouse_inserted"
     warehouse = read_table(spark, data_dir, "warehouse_ticks")
@@ -357,7 +351,7 @@ def _replay(
             load_cycle(spark, candidates, run_id, warehouse, root, keys, from_s, to_s)
         spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(progress)
         done_now += 1
-    if not _exists(spark, inserted):
+    if not path_exists(spark, inserted):
         return spark.createDataFrame([], INSERTED_SCHEMA).select("run_id", "coin_id", "ts_ms", "date", "price")
     return read_path(spark, inserted, INSERTED_SCHEMA).select("run_id", "coin_id", "ts_ms", "date", "price")
 
