@@ -333,7 +333,8 @@ def _replay(
     staged = f"{root}/landing_candidates"
     fresh = landing_candidates(runs, payloads, dedupe)
     if not path_exists(spark, f"{staged}/_SUCCESS"):
-        overwrite_table(fresh, staged, partition_by=["run_id"])
+        # Range-partitioned so each task writes few runs' folders, even for a large run.
+        overwrite_table(fresh.repartitionByRange("run_id", "coin_id"), staged, partition_by=["run_id"])
     candidates = read_path(spark, staged, fresh.schema)
     progress = f"{root}/finished_runs"
     finished = set()
