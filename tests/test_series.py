@@ -111,3 +111,22 @@ def test_trailing_window_over_a_burst_matches_plain_window(spark):
     want = df.select("coin_id", "ts_ms", F.avg("price").over(w.rowsBetween(-20, 0)).alias("a20"))
     ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert ok, msg
+
+
+def test_one_coin_never_affects_another_and_signals_alternate(spark):
+    import os
+
+    from tickwell.plans.averages import signals, silver
+    from tickwell.sources.tables import read_table
+
+    from .conftest import data_root
+
+    bronze = read_table(spark, os.path.join(data_root(), "odd"), "bronze_ticks")
+    coin = "aurelion"
+    alone = [tuple(r) for r in silver(bronze.where(F.col("coin_id") == coin)).collect()]
+    together = [tuple(r) for r in silver(bronze).where(F.col("coin_id") == coin).collect()]
+    ok, msg = same_rows(alone, together)
+    assert ok, msg
+    w = Window.partitionBy("coin_id").orderBy("ts_ms")
+    marked = signals(bronze).withColumn("_prev", F.lag("signal").over(w))
+    assert marked.where(F.col("_prev") == F.col("signal")).count() == 0
