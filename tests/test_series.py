@@ -130,3 +130,24 @@ def test_one_coin_never_affects_another_and_signals_alternate(spark):
     w = Window.partitionBy("coin_id").orderBy("ts_ms")
     marked = signals(bronze).withColumn("_prev", F.lag("signal").over(w))
     assert marked.where(F.col("_prev") == F.col("signal")).count() == 0
+
+
+def test_partition_count_does_not_change_results(spark):
+    import os
+
+    from tickwell.plans.averages import silver
+    from tickwell.sources.tables import read_table
+
+    from .conftest import data_root
+
+    bronze = read_table(spark, os.path.join(data_root(), "sf0.001"), "bronze_ticks")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = [tuple(r) for r in silver(bronze.repartition(5)).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = [tuple(r) for r in silver(bronze.repartition(2)).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ok, msg = same_rows(few, many)
+    assert ok, msg
