@@ -48,6 +48,26 @@ MAX_REFINEMENTS = 3
 _BASE_WIDTH_MS = 1
 
 
+_cached: list[DataFrame] = []
+
+
+def cache_small(df: DataFrame) -> DataFrame:
+    """Persists a small helper table that a plan reads twice (sizing, then use).
+
+    Tables cached here can be released together with :func:`release_cached`,
+    which long-running callers such as stream batches do when they finish.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _cached.append(kept)
+    return kept
+
+
+def release_cached() -> None:
+    """Unpersists every helper table cached by :func:`cache_small`."""
+    while _cached:
+        _cached.pop().unpersist()
+
+
 class SeriesLayout(NamedTuple):
     """Rows with their ``_bucket`` column, and whether any series spans several buckets."""
 
@@ -115,7 +135,7 @@ def bucket_series(
         layout = df.withColumn(WIDTH, F.lit(row[WIDTH]).cast("long")).withColumn(ORIGIN, F.lit(row[ORIGIN]).cast("long"))
         most_rows, most_buckets = row["_rows"], row["_buckets"]
     else:
-        widths = widths.persist(StorageLevel.MEMORY_AND_DISK)
+        widths = cache_small(widths)
         summary = widths.agg(F.max("_rows").alias("rows"), F.max("_buckets").alias("buckets")).first()
         most_rows, most_buckets = summary["rows"] or 0, summary["buckets"] or 1
         layout = df.join(_small_enough(widths.select(*keys, ORIGIN, WIDTH)), on=keys, how="left")
@@ -133,8 +153,8 @@ def bucket_series(
             .select(*keys, "_coarse", WIDTH, fine.alias("_fine"))
             .where(F.col("_fine") < F.col(WIDTH))
             .drop(WIDTH)
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        dense = cache_small(dense)
         if dense.count() == 0:
             break
         refined = True
