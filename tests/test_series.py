@@ -151,3 +151,36 @@ def test_partition_count_does_not_change_results(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     ok, msg = same_rows(few, many)
     assert ok, msg
+
+
+def test_trailing_window_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.sampled_from(["a", "b", "c"]),
+        st.integers(min_value=0, max_value=5_000),
+        st.one_of(st.none(), st.integers(min_value=-3, max_value=3).map(float)),
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=st.lists(row, min_size=1, max_size=120), target=st.integers(min_value=1, max_value=30))
+    def check(rows, target):
+        df = spark.createDataFrame(rows, "coin_id string, ts_ms bigint, price double")
+        got = trailing_window(
+            df,
+            ["coin_id"],
+            ["ts_ms", "price"],
+            4,
+            {"a": lambda w: F.avg("price").over(w.rowsBetween(-4, 0)), "n": lambda w: F.count("price").over(w.rowsBetween(-2, 0))},
+            target_rows=target,
+            carry=["price"],
+        ).select("coin_id", "ts_ms", "price", "a", "n")
+        w = Window.partitionBy("coin_id").orderBy(F.col("ts_ms"), F.col("price").asc_nulls_first())
+        want = df.select(
+            "*", F.avg("price").over(w.rowsBetween(-4, 0)).alias("a"), F.count("price").over(w.rowsBetween(-2, 0)).alias("n")
+        )
+        ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert ok, msg
+
+    check()
