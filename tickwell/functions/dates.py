@@ -7,6 +7,9 @@ gets the same answer.
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,9 +70,6 @@ def millis_of_date_text(text: str) -> int:
 
     Used for job parameters, which must fail loudly rather than load nothing.
     """
-    import datetime as _dt
-    import re
-
     if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
         raise ValueError(f"not a year-month-day date: {text!r}")
     year, month, day = (int(part) for part in text.split("-"))
