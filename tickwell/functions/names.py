@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# Executors may not have this package installed: ship these functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normalize_text(name: str | None) -> str | None:
     """NFC form, surrounding white space removed, lower-cased; None if empty."""
     if name is None:

@@ -11,6 +11,7 @@ requests, so fetchers must be read-only and bounded in time.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -18,9 +19,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Executors may not have this package installed: ship the fetch code by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCHED_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
