@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..functions.dates import millis_of_date_text, utc_date_of_millis
 from ..operators.merge import DAY_KEY, TICK_KEY, insert_only
 from ..operators.ticks import current_ticks
-from ..sources.payloads import judged, latest_response_wins, pairs, rejects
+from ..sources.payloads import judged, latest_response_wins, pairs, pairs_of, parsed_once, rejects, rejects_of
 from ..sources.runs import parsed_runs, with_bounds
 from ..sources.tables import (
     append_table,
@@ -134,9 +134,9 @@ def multi_coin_history_load(spark: SparkSession, data_dir: str, workspace: str |
     response wins per tick. Bad responses go to a quarantine table.
     """
     root = workspace or new_workspace(spark, "multi_coin_history")
-    payloads = read_table(spark, data_dir, "price_payloads")
-    overwrite_table(rejects(payloads), f"{root}/payload_rejects")
-    rows = pairs(payloads, keep=["payload_id", "coin_id", "fetched_at", "from_s", "to_s"]).where(
+    parsed = parsed_once(read_table(spark, data_dir, "price_payloads"), f"{root}/parsed_payloads")
+    overwrite_table(rejects_of(parsed), f"{root}/payload_rejects")
+    rows = pairs_of(parsed, keep=["payload_id", "coin_id", "fetched_at", "from_s", "to_s"]).where(
         (F.col("ts_ms") >= F.col("from_s") * 1000) & (F.col("ts_ms") < F.col("to_s") * 1000)
     )
     ticks = latest_response_wins(rows, ["coin_id", "ts_ms"]).select(
@@ -160,9 +160,10 @@ GROUP BY ts_ms
 """
 
 
-def new_bronze_rows(payloads: DataFrame) -> DataFrame:
+def new_bronze_rows(payloads: DataFrame, judged_already: bool = False) -> DataFrame:
     """Bronze rows of every pair of every good response row, landed at its fetch time."""
-    rows = pairs(payloads, keep=["coin_id", "run_id", "fetched_at"])
+    keep = ["coin_id", "run_id", "fetched_at"]
+    rows = pairs_of(payloads, keep) if judged_already else pairs(payloads, keep=keep)
     return rows.select(
         "coin_id",
         "ts_ms",
@@ -180,10 +181,10 @@ def bronze_append_load(spark: SparkSession, data_dir: str, workspace: str | None
     table after the append.
     """
     root = workspace or new_workspace(spark, "bronze_append")
-    payloads = read_table(spark, data_dir, "price_payloads")
-    overwrite_table(rejects(payloads), f"{root}/payload_rejects")
+    parsed = parsed_once(read_table(spark, data_dir, "price_payloads"), f"{root}/parsed_payloads")
+    overwrite_table(rejects_of(parsed), f"{root}/payload_rejects")
     appended = f"{root}/bronze_appended"
-    append_table(new_bronze_rows(payloads), appended)
+    append_table(new_bronze_rows(parsed, judged_already=True), appended)
     bronze = layered(spark, read_table(spark, data_dir, "bronze_ticks"), appended, BRONZE_SCHEMA)
     return bronze.select("coin_id", "ts_ms", "date", "price", "run_id")
 

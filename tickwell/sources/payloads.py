@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payloads import explode_pairs, with_payload_verdict
 from ..operators.pick import pick_first
+from .tables import overwrite_table
 
 REJECT_COLUMNS = ["payload_id", "run_id", "coin_id", "status", "reason"]
 
@@ -16,9 +17,23 @@ def judged(payloads: DataFrame) -> DataFrame:
     return with_payload_verdict(payloads)
 
 
+def parsed_once(payloads: DataFrame, path: str) -> DataFrame:
+    """Judged payloads without their bodies, written once to ``path`` and read back.
+
+    Jobs that need both the rejects and the pairs parse every body once this
+    way instead of twice.
+    """
+    return overwrite_table(judged(payloads).drop("body"), path)
+
+
 def rejects(payloads: DataFrame) -> DataFrame:
     """Payload rows that cannot be loaded, with the reason; repeats included."""
-    return judged(payloads).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return rejects_of(judged(payloads))
+
+
+def rejects_of(judged_payloads: DataFrame) -> DataFrame:
+    """Rejects of already judged payloads."""
+    return judged_payloads.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def pairs(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -27,9 +42,13 @@ def pairs(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Columns: ``keep`` (payload columns, default ``payload_id, coin_id``),
     ``pos`` (1-based position in the array), ``ts_ms`` and ``price``.
     """
+    return pairs_of(judged(payloads), keep)
+
+
+def pairs_of(judged_payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Pairs of already judged payloads (see :func:`pairs`)."""
     keep = keep or ["payload_id", "coin_id"]
-    good = judged(payloads).where(F.col("reason").isNull())
-    return explode_pairs(good, keep)
+    return explode_pairs(judged_payloads.where(F.col("reason").isNull()), keep)
 
 
 def latest_response_wins(rows: DataFrame, keys: list[str]) -> DataFrame:
