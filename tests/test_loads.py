@@ -42,6 +42,9 @@ def test_replay_resumes_and_equals_one_pass(spark, keys, dedupe, job):
     ok, msg = same_rows(resumed, _rows(_one_pass(spark, data_dir, keys, dedupe)))
     assert ok, msg
     assert len(resumed) > 0
+    backfilled = _rows(loads.backfill_runs(spark, data_dir, keys, dedupe))
+    ok, msg = same_rows(backfilled, resumed)
+    assert ok, msg
 
 
 def test_cycle_repeated_after_merge_inserts_nothing(spark):

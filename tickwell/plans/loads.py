@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import millis_of_date_text, utc_date_of_millis
-from ..operators.merge import DAY_KEY, TICK_KEY, insert_only
+from ..operators.merge import DAY_KEY, TICK_KEY, first_delivery_wins, insert_only
 from ..operators.ticks import current_ticks
 from ..sources.payloads import judged, latest_response_wins, pairs, pairs_of, parsed_once, rejects, rejects_of
 from ..sources.runs import parsed_runs, with_bounds
@@ -377,6 +377,35 @@ def replay_hourly_runs_day_key(
     return _replay(spark, data_dir, DAY_KEY, False, workspace, "replay_day_key", stop_after=stop_after)
 
 
+def backfill_runs(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = TICK_KEY,
+    dedupe: bool = True,
+    workspace: str | None = None,
+) -> DataFrame:
+    """All fetched runs' merges computed in one pass, for backfills of many runs.
+
+    Gives the rows the run-by-run replay inserts (the first run in trigger
+    order that delivers a new key inserts it) with one parse of the responses,
+    one anti-join and one aggregation, instead of one cycle per run; the rows
+    are appended to the warehouse's inserted table partitioned by date.
+    """
+    root = workspace or new_workspace(spark, "backfill")
+    runs = read_table(spark, data_dir, "load_runs")
+    payloads = read_table(spark, data_dir, "price_payloads")
+    candidates = landing_candidates(runs, payloads, dedupe)
+    # One row per run: its place in trigger order.
+    order = runs.select("run_id", F.row_number().over(Window.orderBy("triggered_at", "run_id")).alias("_order"))
+    ordered = candidates.join(order, on="run_id")
+    inserted = first_delivery_wins(ordered, read_table(spark, data_dir, "warehouse_ticks"), keys, ["_order"])
+    rows = inserted.select("coin_id", "ts_ms", "date", "price", "run_id")
+    append_table(rows, f"{root}/warehouse_inserted", partition_by=["date"])
+    return read_path(spark, f"{root}/warehouse_inserted", INSERTED_SCHEMA).select(
+        "run_id", "coin_id", "ts_ms", "date", "price"
+    )
+
+
 def hourly_incremental_load(
     spark: SparkSession, data_dir: str, run_id: int | None = None, workspace: str | None = None
 ) -> DataFrame:
