@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against small brute-force versions in Python."""
+"""Jobs without DuckDB SQL, checked against small brute-force versions in Python."""
 
 from __future__ import annotations
 

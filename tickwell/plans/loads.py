@@ -53,7 +53,7 @@ def layered(spark: SparkSession, base: DataFrame, own_path: str, schema: T.Struc
 
 # ---------------------------------------------------------------- responses
 
-# Reference SQL (DuckDB): every pair of every good response, with its position.
+# DuckDB SQL: every pair of every good response, with its position.
 GOOD_PAIRS_SQL = """
 good_pairs AS (
     SELECT payload_id, run_id, coin_id, fetched_at, from_s, to_s, pos, CAST(p[1] AS BIGINT) AS ts_ms, p[2] AS price

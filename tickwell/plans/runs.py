@@ -11,7 +11,7 @@ from ..sources.payloads import judged
 from ..sources.runs import listed_coins, parsed_runs, requests, with_bounds
 from ..sources.tables import new_workspace, overwrite_table, read_table
 
-# DuckDB forms of the argument rules, shared by the reference queries below.
+# DuckDB forms of the argument rules, shared by the DuckDB queries below.
 _RUN_DATE_SQL = (
     "CASE WHEN regexp_full_match(mydate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
     "THEN try_strptime(mydate, '%Y-%m-%d')::DATE END"
