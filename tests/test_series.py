@@ -184,3 +184,28 @@ def test_trailing_window_property(spark):
         assert ok, msg
 
     check()
+
+
+def test_previous_non_null_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.sampled_from(["a", "b"]),
+        st.integers(min_value=0, max_value=3_000),
+        st.one_of(st.none(), st.sampled_from([-1, 1])),
+    )
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=st.lists(row, min_size=1, max_size=100, unique_by=lambda r: (r[0], r[1])), target=st.integers(1, 20))
+    def check(rows, target):
+        df = spark.createDataFrame(rows, "coin_id string, ts_ms bigint, side int")
+        got = previous_non_null(df, ["coin_id"], ["ts_ms"], "side", "prev", target_rows=target).select(
+            "coin_id", "ts_ms", "prev"
+        )
+        w = Window.partitionBy("coin_id").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, -1)
+        want = df.select("coin_id", "ts_ms", F.last("side", ignorenulls=True).over(w).alias("prev"))
+        ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert ok, msg
+
+    check()
