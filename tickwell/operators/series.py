@@ -52,7 +52,8 @@ _cached: list[DataFrame] = []
 
 
 def cache_small(df: DataFrame) -> DataFrame:
-    """Persists a small helper table that a plan reads twice (sizing, then use).
+    """Persists a helper table that a plan reads more than once (for example
+    sizing, then use).
 
     Tables cached here can be released together with :func:`release_cached`,
     which long-running callers such as stream batches do when they finish.
