@@ -52,16 +52,39 @@ def batch_encoder(tokenizer, words_per_call: int = 50_000) -> Callable[[pa.Array
         found = [x.ids for x in tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)]
         return np.fromiter((i for ids in found for i in ids), np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int64)
 
+    def sizes_by_offset(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        begins = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)])
+        found = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        starts = np.fromiter((x for x, _ in found.offsets), np.int64, len(found.ids))
+        return np.array(found.ids, np.uint32), np.diff(np.searchsorted(starts, begins))
+
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_piece = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        ends_piece[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def sizes_by_suffix(words: pa.Array, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For letters with or without signs after them, one or two pieces that end in the suffix; faster than offsets."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ends_piece[ids]) + 1
+        last = np.cumsum(1 + signs)
+        if len(ends) != last[-1]:  # some letter is written as several signs
+            return sizes_by_offset(words)
+        return ids, np.diff(ends[last - 1], prepend=0)
+
     def by_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, bounds, vocabulary = words_of(texts, lower=False)
+        plain = pc.match_substring_regex(vocabulary, r"^\p{L}+[.,;:!?]*$").to_numpy(zero_copy_only=False) & bool(suffix)
+        order = np.argsort(~plain, kind="stable")
+        codes, vocabulary = np.argsort(order)[codes], vocabulary.take(pa.array(order))
+        signs = pc.match_substring_regex(vocabulary, "[.,;:!?]$").to_numpy(zero_copy_only=False).astype(np.int64)
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(vocabulary), words_per_call):
-            words = vocabulary.slice(at, words_per_call)
-            begins = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)])
-            found = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            starts = np.fromiter((x for x, _ in found.offsets), np.int64, len(found.ids))
-            sizes.append(np.diff(np.searchsorted(starts, begins)))
+        for first, last in ((0, int(plain.sum())), (int(plain.sum()), len(vocabulary))):
+            for at in range(first, last, words_per_call):
+                words = vocabulary.slice(at, min(words_per_call, last - at))
+                found = sizes_by_offset(words) if first or not plain.any() else sizes_by_suffix(words, signs[at : at + len(words)])
+                ids.append(found[0])
+                sizes.append(found[1])
         ids, sizes = np.concatenate(ids), np.concatenate(sizes)
         begins = np.cumsum(sizes) - sizes
         lengths = sizes[codes]
