@@ -22,7 +22,7 @@ from tickwell.llm.suffix_sort import sort_suffixes
 from tickwell.llm.text import id_and_text, mixed, slices_by_size, utf8_view
 from tickwell.sources.tables import new_workspace, overwrite_table
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
 _GRAM = 32
 _LONGEST_RUN = 1 << 12
 _LANES = 64
