@@ -63,26 +63,41 @@ def batch_encoder(tokenizer, words_per_call: int = 50_000) -> Callable[[pa.Array
     if suffix:
         ends_piece[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
-    def sizes_by_suffix(words: pa.Array, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For letters with or without signs after them, one or two pieces that end in the suffix; faster than offsets."""
+    def sizes_by_suffix(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For words of letters only, each of which ends in the suffix once; faster than offsets."""
         ids = np.array(tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(ends_piece[ids]) + 1
-        last = np.cumsum(1 + signs)
-        if len(ends) != last[-1]:  # some letter is written as several signs
+        if len(ends) != len(words):  # some letter is written as several signs
             return sizes_by_offset(words)
-        return ids, np.diff(ends[last - 1], prepend=0)
+        return ids, np.diff(ends, prepend=0)
+
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    ignores_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(capitals) == capitals.lower()
+
+    def parts(codes: np.ndarray, bounds: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, int]:
+        """Parts signs from the letters before them, so there are fewer distinct words; those of letters come first."""
+        plain = pc.match_substring_regex(vocabulary, r"^\p{L}+[.,;:!?]*$")
+        letters = pc.utf8_rtrim(vocabulary, ".,;:!?")
+        heads = pc.if_else(plain, pc.ascii_lower(letters) if ignores_case else letters, vocabulary)
+        tails = pc.if_else(plain, pc.replace_substring_regex(vocabulary, r"^\p{L}+", ""), "")
+        encoded = pa.concat_arrays([heads, tails]).dictionary_encode()
+        pair = encoded.indices.to_numpy(zero_copy_only=False).reshape(2, -1).T[codes]
+        kept = np.ones(pair.shape, bool)
+        kept[:, 1] = (pc.binary_length(tails).to_numpy(zero_copy_only=False) > 0)[codes]
+        is_word = pc.match_substring_regex(encoded.dictionary, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+        order = np.argsort(~is_word, kind="stable")
+        bounds = np.concatenate([[0], np.cumsum(kept.sum(axis=1))])[bounds]
+        return np.argsort(order)[pair[kept]], bounds, encoded.dictionary.take(pa.array(order)), int(is_word.sum())
 
     def by_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, bounds, vocabulary = words_of(texts, lower=False)
-        plain = pc.match_substring_regex(vocabulary, r"^\p{L}+[.,;:!?]*$").to_numpy(zero_copy_only=False) & bool(suffix)
-        order = np.argsort(~plain, kind="stable")
-        codes, vocabulary = np.argsort(order)[codes], vocabulary.take(pa.array(order))
-        signs = pc.match_substring_regex(vocabulary, "[.,;:!?]$").to_numpy(zero_copy_only=False).astype(np.int64)
+        n_words = 0
+        if suffix:
+            codes, bounds, vocabulary, n_words = parts(codes, bounds, vocabulary)
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for first, last in ((0, int(plain.sum())), (int(plain.sum()), len(vocabulary))):
+        for first, last, encode in ((0, n_words, sizes_by_suffix), (n_words, len(vocabulary), sizes_by_offset)):
             for at in range(first, last, words_per_call):
-                words = vocabulary.slice(at, min(words_per_call, last - at))
-                found = sizes_by_offset(words) if first or not plain.any() else sizes_by_suffix(words, signs[at : at + len(words)])
+                found = encode(vocabulary.slice(at, min(words_per_call, last - at)))
                 ids.append(found[0])
                 sizes.append(found[1])
         ids, sizes = np.concatenate(ids), np.concatenate(sizes)
