@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,9 @@ _COUNTERS = 1 << 22
 _STRIPES = 16
 #: Sets up to this size index pairs of frequent shingles; larger ones, whose pairs would be many, single ones.
 _PAIRS_UP_TO = 200
+_PARITY_BITS = 2048
+#: Up to so many ids are sent to all tasks (a few megabytes); more are joined by a shuffle.
+_BROADCAST_IDS = 200_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -103,10 +106,22 @@ def _prefix_keys(ordered: np.ndarray, frequent: np.ndarray, percent: int) -> tup
     return np.concatenate(keys), np.concatenate(places)
 
 
-def _may_reach(percent: int) -> Column:
-    """Whether sizes, and the places of a shared key in the global order, leave room for the wanted similarity."""
-    shared = F.least("at", "other_at") + 1 + F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) - 1
-    return (100 + percent) * shared >= percent * (F.col("n") + F.col("other_n"))
+def _plausible(found: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` that may reach the wanted similarity.
+
+    Sizes, and the places of a shared key in the global order, bound what two
+    sets share from above; so do the bits that count their shingles modulo 2,
+    as each bit that differs stands for a shingle that is not shared.
+    """
+    enough = lambda shared, sizes: (100 + percent) * shared >= percent * sizes
+    shared = F.least("at", "other_at") + F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    pairs = found.where(enough(shared, F.col("n") + F.col("other_n")))
+    pairs = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(parity.withColumnsRenamed({"doc_id": end, "n": f"n_{end}", "parity": f"parity_{end}"}), end)
+    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    sizes = F.col("n_a") + F.col("n_b")
+    return pairs.where(enough((sizes - apart) / 2, sizes)).select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,18 +142,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_size(batches, "text", _SLICE_BYTES):
-            sizes, digests, keys, places = [], [], [], []
+            sizes, digests, keys, places, parities, rare = [], [], [], [], [], []
             for found in shingle_sets(part.column("text"), words):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 level = shared.value[(found % np.uint64(_COUNTERS)).astype(np.int64)]
                 order = np.argsort(level, kind="stable")
                 key, at = _prefix_keys(found[order], level[order] >= frequent, percent) if len(found) > 1 else (found[:0], found[:0])
+                rare.append(int((level < frequent).sum()))
                 keys.append(key.astype("<u8").tobytes())
                 places.append(at.astype("<i4").tobytes())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(digests), pa.array(keys), pa.array(places)], ["doc_id", "n", "digest", "keys", "places"])
+                odd = np.bincount((found % np.uint64(_PARITY_BITS)).astype(np.int64), minlength=_PARITY_BITS) % 2
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
+            columns = [pa.array(sizes, pa.int32()), pa.array(rare, pa.int32()), pa.array(digests), pa.array(keys), pa.array(places), pa.array(parities, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n", "rare", "digest", "keys", "places", "parity"])
 
-    described = overwrite_table(texts.mapInArrow(describe, "doc_id long, n int, digest binary, keys binary, places binary"), f"{folder}/sets")
+    described = overwrite_table(texts.mapInArrow(describe, "doc_id long, n int, rare int, digest binary, keys binary, places binary, parity array<bigint>"), f"{folder}/sets")
     least = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = described.where("n > 1").join(least.withColumnRenamed("first", "doc_id"), ["doc_id", "digest"], "left_semi")
 
@@ -149,23 +168,30 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                 keys = [np.frombuffer(x, "<i8") for x in some.column("keys").to_pylist()]
                 at = np.concatenate([np.frombuffer(x, "<i4") for x in some.column("places").to_pylist()])
                 repeat = [len(k) for k in keys]
-                columns = [np.concatenate(keys), *(np.repeat(some.column(c).to_numpy(), repeat) for c in ("doc_id", "n")), at]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "n", "at"])
-
-    index = firsts.select("doc_id", "n", "keys", "places").mapInArrow(spread, "key long, doc_id long, n int, at int")
-    typical = index.groupBy("key").agg(F.count("*").alias("rows"), F.min_by("doc_id", F.col("at") * F.lit(1 << 32) + F.col("n")).alias("typical")).where("rows > 1")
-    index = overwrite_table(index.join(typical.drop("rows"), "key"), f"{folder}/index")
-    sets = _sets_of(texts, index.select("doc_id").distinct(), words, f"{folder}/candidates")
-
-    stars = index.where("doc_id <> typical").select(F.least("doc_id", "typical").alias("a"), F.greatest("doc_id", "typical").alias("b")).distinct()
-    near = overwrite_table(components(_linked(stars, sets, percent)), f"{folder}/near")
-    placed = index.drop("typical").join(near, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+                columns = [np.concatenate(keys), *(np.repeat(some.column(c).to_numpy(), repeat) for c in ("doc_id", "n", "rare")), at]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "n", "rare", "at"])
+
+    index = firsts.select("doc_id", "n", "rare", "keys", "places").mapInArrow(spread, "key long, doc_id long, n int, rare int, at int")
+    # A document with few rare shingles is typical: the same one for all keys of a group of copies.
+    own = F.col("rare") * F.lit(1 << 31) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
+    typical = index.groupBy("key").agg(F.count("*").alias("rows"), *[F.min_by(c, own).alias(f"other_{c}") for c in ("doc_id", "n", "at")])
+    typical = typical.where("rows > 1").drop("rows")
+    index = overwrite_table(index.join(typical, "key"), f"{folder}/index")
+    parity = described.where("n > 1").select("doc_id", "n", "parity")
+    # The same bits folded to a quarter, as columns that the comparison of many pairs can carry along.
+    fold = lambda i: F.element_at("parity", i + 1).bitwiseXOR(F.element_at("parity", i + 9)).bitwiseXOR(F.element_at("parity", i + 17)).bitwiseXOR(F.element_at("parity", i + 25))
+    folded = parity.select("doc_id", *[fold(i).alias(f"bits{i}") for i in range(_PARITY_BITS // 256)])
+
+    stars = _plausible(index.where("doc_id <> other_doc_id"), parity, percent)
+    near = overwrite_table(components(_linked(stars, texts, words, percent, f"{folder}/stars")), f"{folder}/near")
+    placed = index.select("key", "doc_id", "n", "at").join(near, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = overwrite_table(placed.join(apart, "key", "left_semi"), f"{folder}/apart")
-    other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "at", "component")])
-    pairs = placed.join(other, "key").where((F.col("component") < F.col("other_component")) & _may_reach(percent))
-    pairs = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
-    late = _linked(pairs, sets, percent)
+    placed = overwrite_table(placed.join(apart, "key", "left_semi").join(folded, "doc_id"), f"{folder}/apart")
+    other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "key"])
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in folded.columns[1:]), F.lit(0))
+    near_enough = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n"))
+    pairs = _plausible(placed.join(other, "key").where((F.col("component") < F.col("other_component")) & near_enough), parity, percent)
+    late = _linked(pairs, texts, words, percent, f"{folder}/pairs")
     for end in ("a", "b"):
         late = late.join(near.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
     joined = components(late).select(F.col("node").alias("component"), F.col("component").alias("final"))
@@ -177,8 +203,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     return with_class.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _sets_of(texts: DataFrame, wanted: DataFrame, words: int, path: str) -> DataFrame:
-    """The shingle sets of the wanted documents, written to ``path``."""
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, path: str) -> DataFrame:
+    """The pairs whose sets share enough; the sets are made again from the texts of these documents."""
+    pairs = overwrite_table(pairs, path)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if pairs.count() <= _BROADCAST_IDS // 2:
+        wanted = F.broadcast(wanted)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_size(batches, "text", 1 << 20):
@@ -187,11 +217,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int, path: str) -> Data
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(found))], ["doc_id", "shingles"])
 
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    return overwrite_table(texts.join(wanted, "doc_id", "left_semi").mapInArrow(collect, schema), path)
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share enough."""
+    sets = overwrite_table(texts.join(wanted, "doc_id", "left_semi").mapInArrow(collect, schema), f"{path}-sets")
     both = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "of_a"}), "a").join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "of_b"}), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where((100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
