@@ -46,9 +46,9 @@ def exact_nearest(vectors: DataFrame, is_query: Column, k: int, per_group: int =
     queries = vectors.where(is_query)
     n = min(max_pivots, -(-queries.count() // per_group))
     picked = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).collect()
-    pivots = np.array([r["embedding"] for r in picked], np.float64).reshape(len(picked), -1)
-    if not len(pivots):
+    if not picked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    pivots = np.array([r["embedding"] for r in picked], np.float64)
 
     def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
