@@ -11,20 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Typed view of the one member the loaders need; numbers parse whether written
-# as integers, decimals or in exponent form.
-PRICE_BODY_SCHEMA = "prices array<array<double>>"
+# View of the one member the loaders need. Elements are read as text, so that one
+# that is no number leaves the shape of the others to be judged.
+PRICE_BODY_SCHEMA = "prices array<array<string>>"
 # Untyped view used only to tell "no prices member" from "bad elements".
 RAW_PRICE_BODY_SCHEMA = "prices array<string>"
+STRICT_JSON = {"allowNonNumericNumbers": "false"}
 
 REASON_STATUS = "status"
 REASON_NO_PRICES = "no_prices"
 REASON_SHORT_PAIR = "short_pair"
 
 
+def _ending_as_object(body: Column) -> Column:
+    """The body if its last sign but white space closes an object, else null."""
+    return F.when(body.rlike(r"\}\s*\z"), body)
+
+
 def price_pairs(body: Column) -> Column:
-    """``array<array<double>>`` of the body's ``prices`` member, null if absent."""
-    return F.from_json(body, PRICE_BODY_SCHEMA).getField("prices")
+    """``array<array<double>>`` of the body's ``prices`` member, null if absent.
+
+    Elements that are no finite number become null. Nothing but white space may
+    follow the object.
+    """
+    pairs = F.from_json(_ending_as_object(body), PRICE_BODY_SCHEMA, STRICT_JSON).getField("prices")
+    number = lambda x: F.when(x.rlike("^-?[0-9]"), x.try_cast("double"))
+    return F.transform(pairs, lambda pair: F.transform(pair, number))
 
 
 def with_payload_verdict(payloads: DataFrame, body: str = "body", status: str = "status") -> DataFrame:
@@ -32,14 +44,14 @@ def with_payload_verdict(payloads: DataFrame, body: str = "body", status: str =
 
     ``reason`` is ``status`` for a non-200 response, ``no_prices`` when the body
     is not an object with an array member ``prices``, and ``short_pair`` when
-    some element of ``prices`` is not an array of at least two numbers. The
+    some element of ``prices`` is not an array of at least two elements. The
     untyped parse runs only for the rare bodies the typed parse rejects.
     """
     parsed = payloads.withColumn(
         "_pairs", F.when(F.col(status) == 200, price_pairs(F.col(body)))
     )
     bad_element = F.exists(F.col("_pairs"), lambda p: p.isNull() | (F.size(p) < 2))
-    raw_prices = F.from_json(F.col(body), RAW_PRICE_BODY_SCHEMA).getField("prices")
+    raw_prices = F.from_json(_ending_as_object(F.col(body)), RAW_PRICE_BODY_SCHEMA, STRICT_JSON).getField("prices")
     reason = (
         F.when(F.col(status).isNull() | (F.col(status) != 200), F.lit(REASON_STATUS))
         .when(F.col("_pairs").isNotNull(), F.when(bad_element, F.lit(REASON_SHORT_PAIR)))

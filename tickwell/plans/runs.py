@@ -69,8 +69,8 @@ def run_validation(spark: SparkSession, data_dir: str, rejects_target: str | Non
         "run_id",
         "date_ok",
         "list_ok",
-        F.coalesce(F.size("coins").cast("long"), F.lit(0).cast("long")).alias("entries"),
-        F.coalesce(F.size(F.array_distinct("coins")).cast("long"), F.lit(0).cast("long")).alias("distinct_entries"),
+        F.coalesce(F.array_size("coins").cast("long"), F.lit(0).cast("long")).alias("entries"),
+        F.coalesce(F.array_size(F.array_distinct("coins")).cast("long"), F.lit(0).cast("long")).alias("distinct_entries"),
     )
     status = (
         F.when(~F.col("date_ok"), "bad_date")
@@ -92,7 +92,7 @@ def run_validation(spark: SparkSession, data_dir: str, rejects_target: str | Non
 def run_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: coins requested, coins and rows landed, and good and rejected payloads."""
     runs = parsed_runs(read_table(spark, data_dir, "load_runs")).select(
-        "run_id", F.coalesce(F.size(F.array_distinct("coins")).cast("long"), F.lit(0).cast("long")).alias("requested")
+        "run_id", F.coalesce(F.array_size(F.array_distinct("coins")).cast("long"), F.lit(0).cast("long")).alias("requested")
     )
     # Two-level counts: per (run, coin) first, so no distinct aggregate has to
     # hold a hot run's rows in one group.
