@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tickwell.operators import series
+from tickwell.operators.ticks import current_ticks_by_series
 from tickwell.plans import averages, reports
-from tickwell.sources.tables import read_table
+from tickwell.sources.tables import read_table, stored_once
 
 from .conftest import data_root
 
@@ -18,7 +21,7 @@ def _plan(df) -> str:
 
 def test_silver_uses_hash_aggregation_and_one_input_shuffle(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
-    plan = _plan(averages.silver(read_table(spark, data_dir, "bronze_ticks")))
+    plan = _plan(current_ticks_by_series(read_table(spark, data_dir, "bronze_ticks")))
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan
     # The deliveries are clustered once; aggregation and windows reuse it.
@@ -32,12 +35,34 @@ def test_time_range_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(ts_ms), GreaterThanOrEqual(ts_ms,1714521600000), LessThan(ts_ms,1715126400000)]" in plan
 
 
-def test_single_coin_jobs_filter_at_the_scan(spark):
-    data_dir = os.path.join(data_root(), "sf0.01")
-    plan = _plan(averages.notebook_moving_avg(spark, data_dir))
-    assert "EqualTo(coin_id,aurelion)" in plan
-    plan = _plan(averages.chart_series(spark, data_dir))
-    assert "EqualTo(coin_id,aurelion)" in plan
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Plans of the tables that series windows write on their way."""
+    plans = []
+
+    def recording(df, job):
+        plans.append(_plan(df))
+        return stored_once(df, job)
+
+    monkeypatch.setattr(series, "stored_once", recording)
+    return plans
+
+
+@pytest.mark.parametrize("job", [averages.notebook_moving_avg, averages.chart_series])
+def test_single_coin_jobs_filter_at_the_scan(spark, written_plans, job):
+    job(spark, os.path.join(data_root(), "sf0.01"))
+    scans = [plan for plan in written_plans if "_ticks.parquet" in plan]
+    assert scans and all("EqualTo(coin_id,aurelion)" in plan for plan in scans)
+
+
+def test_split_series_are_shuffled_and_sorted_once(spark, written_plans, monkeypatch):
+    monkeypatch.setattr(series, "TARGET_BUCKET_ROWS", 500)
+    result = _plan(averages.silver(read_table(spark, os.path.join(data_root(), "sf0.01"), "bronze_ticks")))
+    window = written_plans[-1]
+    assert window.count("REPARTITION_BY_COL") == window.count("Exchange hashpartitioning") == 1
+    assert window.count("Sort [") == 1
+    # What follows sorts the edges of the buckets and nothing else.
+    assert result.count("Sort [") == 1 and "_tail" in result
 
 
 def test_column_pruning_on_wide_inputs(spark):

@@ -41,7 +41,6 @@ def test_trailing_window_matches_plain_window(spark, target):
             "prev": lambda w: F.lag("ts_ms", 1).over(w),
         },
         target_rows=target,
-        carry=["price", "ts_ms"],
     ).select("coin_id", "ts_ms", "price", "a5", "a20", "prev")
     w = Window.partitionBy("coin_id").orderBy("ts_ms")
     want = df.select(
@@ -90,15 +89,14 @@ def _bursty(spark):
 
 
 def test_dense_periods_are_split_again(spark):
-    from tickwell.operators.series import BUCKET, bucket_series
+    from tickwell.operators.series import BUCKET, with_series_buckets
 
-    layout = bucket_series(_bursty(spark), ["coin_id"], target_rows=10)
-    assert layout.split
-    largest = layout.frame.groupBy("coin_id", BUCKET).count().agg(F.max("count")).first()[0]
+    frame = with_series_buckets(_bursty(spark), ["coin_id"], target_rows=10)
+    largest = frame.groupBy("coin_id", BUCKET).count().agg(F.max("count")).first()[0]
     assert largest <= 4 * 10 * 2
     # Buckets follow time order within each series.
     w = Window.partitionBy("coin_id").orderBy("ts_ms")
-    out_of_order = layout.frame.withColumn("_prev", F.lag(BUCKET).over(w)).where(F.col("_prev") > F.col(BUCKET))
+    out_of_order = frame.withColumn("_prev", F.lag(BUCKET).over(w)).where(F.col("_prev") > F.col(BUCKET))
     assert out_of_order.count() == 0
 
 
@@ -174,7 +172,6 @@ def test_trailing_window_property(spark):
             4,
             {"a": lambda w: F.avg("price").over(w.rowsBetween(-4, 0)), "n": lambda w: F.count("price").over(w.rowsBetween(-2, 0))},
             target_rows=target,
-            carry=["price"],
         ).select("coin_id", "ts_ms", "price", "a", "n")
         w = Window.partitionBy("coin_id").orderBy(F.col("ts_ms"), F.col("price").asc_nulls_first())
         want = df.select(

@@ -7,75 +7,38 @@ per series so that a bucket holds a bounded number of rows (a hot series gets
 narrow buckets, a sparse one a single wide bucket), and run the window per
 ``(key, bucket)``:
 
-* trailing ``ROWS`` frames of at most ``lookback`` rows get, for each bucket,
-  the last ``lookback`` rows before it (a "halo") from earlier buckets; only a
-  bucket's first ``lookback`` rows need them, so only those are recomputed;
+* trailing ``ROWS`` frames of at most ``lookback`` rows are right at once for
+  all but a bucket's first ``lookback`` rows. Those are computed again over the
+  bucket *edges*, the first and last ``lookback`` rows of every bucket;
 * "most recent earlier non-null value" scans combine an in-bucket scan with a
   per-bucket carry computed over bucket summaries.
 
-Bucket-level work is over one row per bucket, which is small even for a hot
-key. When no series spans more than one bucket, the halo steps are skipped and
-the window runs directly. Results equal the single-partition window exactly.
-
-Widths follow a series' average density, so a series much denser in one
-period than elsewhere gets larger buckets in that period.
+Tables of all sizes take the same path. Results equal the single-partition
+window exactly. Edges and summaries of one series meet in one task: at the
+default target they are a few thousandths of its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ..sources.tables import stored_once
 
 BUCKET = "_bucket"
 WIDTH = "_width"
 ORIGIN = "_origin"
 
-# Rows a bucket should hold on average: large enough that the halo work per
-# bucket is negligible, small enough that one bucket is a modest task.
+# Rows a bucket should hold on average: large enough that the work per bucket
+# edge is negligible, small enough that one bucket is a modest task.
 TARGET_BUCKET_ROWS = 200_000
-# Series at most this many are joined to their widths by broadcast; above it
-# the widths join is a shuffle join, which adaptive execution splits if skewed.
-MAX_BROADCAST_SERIES = 500_000
-# A bucket with more than this many times the target rows is split again,
-# at most this many times.
+# A bucket with more than this many times the target rows is split again.
 REFINE_FACTOR = 4
-MAX_REFINEMENTS = 3
 _BASE_WIDTH_MS = 1
 
 
-_cached: list[DataFrame] = []
-
-
-def cache_small(df: DataFrame) -> DataFrame:
-    """Persists a helper table that a plan reads more than once (for example
-    sizing, then use).
-
-    Tables cached here can be released together with :func:`release_cached`,
-    which long-running callers such as stream batches do when they finish.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _cached.append(kept)
-    return kept
-
-
-def release_cached() -> None:
-    """Unpersists every helper table cached by :func:`cache_small`."""
-    while _cached:
-        _cached.pop().unpersist()
-
-
-class SeriesLayout(NamedTuple):
-    """Rows with their ``_bucket`` column, and whether any series spans several buckets."""
-
-    frame: DataFrame
-    split: bool
-
-
 def _power_of_two_width(span_ms: Column, rows: Column, target_rows: int) -> Column:
     """``2^k`` ms giving about ``target_rows`` rows per bucket at the given density."""
     ideal = span_ms.cast("double") * F.lit(float(target_rows)) / rows / F.lit(float(_BASE_WIDTH_MS))
@@ -89,97 +52,76 @@ def series_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", tar
 
     Widths are ``2^k`` ms, from the series' row count and time span, so a
     hot series gets narrow buckets and a sparse one a single wide bucket.
-    Also returns ``_rows`` and ``_buckets``, the number of buckets it spans.
+    Also returns ``_origin``, the series' first time, and ``_rows``.
     """
     target_rows = target_rows or TARGET_BUCKET_ROWS
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows"), F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last")
     )
     span = F.col("_last") - F.col("_first") + 1
-    sized = stats.select(*keys, "_rows", "_first", "_last", _power_of_two_width(span, F.col("_rows"), target_rows).alias(WIDTH))
-    # Buckets start at the series' first tick, so a series of at most
-    # target_rows rows is exactly one bucket.
-    buckets = F.floor((F.col("_last") - F.col("_first")) / F.col(WIDTH)) + 1
-    return sized.select(
-        *keys, F.col("_first").alias(ORIGIN), WIDTH, "_rows", F.coalesce(buckets, F.lit(1)).alias("_buckets")
-    )
-
+    width = _power_of_two_width(span, F.col("_rows"), target_rows)
+    return stats.select(*keys, F.col("_first").alias(ORIGIN), width.alias(WIDTH), "_rows")
 
-def _small_enough(table: DataFrame) -> DataFrame:
-    """``table`` marked for broadcast when its counted size allows, else as it is."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_SERIES else table
 
-
-def bucket_series(
+def with_series_buckets(
     df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None
-) -> SeriesLayout:
+) -> DataFrame:
     """Adds ``_bucket``, the start (in ms) of the row's time bucket within its series.
 
-    A series' buckets start at its first tick.
-
-    Widths come from each series' average density (:func:`series_widths`).
-    Where a series is dense in one period, a bucket of that width may hold
-    many more rows than intended; such buckets (over ``REFINE_FACTOR`` times
-    the target) are counted and re-split with a finer power-of-two width. A
-    bucket's id is its start time, so coarse and refined buckets order
-    correctly. Width tables are cached and counted first; each is broadcast
-    only when small, otherwise joined by shuffle.
+    A series' buckets start at its first tick, and widths come from its average
+    density (:func:`series_widths`), so a series of at most ``target_rows`` rows
+    is one bucket. Where a series is dense in one period, a bucket may hold many
+    more rows than intended; such buckets (over ``REFINE_FACTOR`` times the
+    target) are split again with a finer width until none is left or all its
+    rows share one millisecond. Only rows of buckets split last are counted
+    again. As a bucket's id is its start time, buckets of all widths order
+    correctly.
     """
     keys = list(keys)
     target_rows = target_rows or TARGET_BUCKET_ROWS
-    widths = series_widths(df, keys, ts_col, target_rows)
-    if not keys:
-        # A single series: its one width is a scalar.
-        row = widths.first()
-        if row is None:
-            return SeriesLayout(df.withColumn(BUCKET, F.lit(0).cast("long")), False)
-        layout = df.withColumn(WIDTH, F.lit(row[WIDTH]).cast("long")).withColumn(ORIGIN, F.lit(row[ORIGIN]).cast("long"))
-        most_rows, most_buckets = row["_rows"], row["_buckets"]
+    widths = stored_once(series_widths(df, keys, ts_col, target_rows), "series_widths")
+    if keys:
+        layout = df.join(widths.select(*keys, ORIGIN, WIDTH), on=keys, how="left")
     else:
-        widths = cache_small(widths)
-        summary = widths.agg(F.max("_rows").alias("rows"), F.max("_buckets").alias("buckets")).first()
-        most_rows, most_buckets = summary["rows"] or 0, summary["buckets"] or 1
-        layout = df.join(_small_enough(widths.select(*keys, ORIGIN, WIDTH)), on=keys, how="left")
+        # A single series: its origin and width are two values.
+        row = widths.first()
+        layout = df.withColumns({c: F.lit(row[c]).cast("long") for c in (ORIGIN, WIDTH)})
     coarse = F.col(ORIGIN) + F.floor((F.col(ts_col) - F.col(ORIGIN)) / F.col(WIDTH)) * F.col(WIDTH)
-    refined = False
     # Only a series this large can hold an oversized bucket.
-    for _ in range(MAX_REFINEMENTS if most_rows > REFINE_FACTOR * target_rows else 0):
-        counts = layout.groupBy(*keys, coarse.alias("_coarse"), WIDTH).agg(
+    unsettled = (widths.agg(F.max("_rows")).first()[0] or 0) > REFINE_FACTOR * target_rows
+    recount = layout
+    while unsettled:
+        counts = recount.groupBy(*keys, coarse.alias("_coarse"), WIDTH).agg(
             F.count(F.lit(1)).alias("_n"), (F.max(ts_col) - F.min(ts_col) + 1).alias("_span")
         )
         # A dense bucket is re-cut from its own start with a finer width.
         fine = F.least(_power_of_two_width(F.col("_span"), F.col("_n"), target_rows), F.col(WIDTH))
-        dense = (
+        dense = stored_once(
             counts.where(F.col("_n") > REFINE_FACTOR * target_rows)
             .select(*keys, "_coarse", WIDTH, fine.alias("_fine"))
             .where(F.col("_fine") < F.col(WIDTH))
-            .drop(WIDTH)
+            .drop(WIDTH),
+            "dense_buckets",
         )
-        dense = cache_small(dense)
-        if dense.count() == 0:
-            break
-        refined = True
-        layout = layout.withColumn("_coarse", coarse).join(_small_enough(dense), on=keys + ["_coarse"], how="left")
-        layout = (
-            layout.withColumn(ORIGIN, F.when(F.col("_fine").isNotNull(), F.col("_coarse")).otherwise(F.col(ORIGIN)))
-            .withColumn(WIDTH, F.coalesce(F.col("_fine"), F.col(WIDTH)))
-            .drop("_coarse", "_fine")
-        )
-    frame = layout.withColumn(BUCKET, coarse.cast("long")).drop(WIDTH, ORIGIN)
-    return SeriesLayout(frame, bool(most_buckets > 1 or refined))
-
-
-def with_series_buckets(
-    df: DataFrame, keys: Sequence[str], ts_col: str = "ts_ms", target_rows: int | None = None
-) -> DataFrame:
-    """Adds ``_bucket`` with per-series widths (see :func:`bucket_series`)."""
-    return bucket_series(df, keys, ts_col, target_rows).frame
-
-
-def _layout(df: DataFrame, keys: Sequence[str], ts_col: str, target_rows: int | None, split: bool | None) -> SeriesLayout:
-    if BUCKET not in df.columns:
-        return bucket_series(df, keys, ts_col, target_rows)
-    return SeriesLayout(df, True if split is None else split)
+        unsettled = not dense.isEmpty()
+        if unsettled:
+            layout = layout.withColumn("_coarse", coarse).join(dense, on=keys + ["_coarse"], how="left")
+            cut = F.col("_fine").isNotNull()
+            layout = layout.withColumns(
+                {
+                    ORIGIN: F.when(cut, F.col("_coarse")).otherwise(F.col(ORIGIN)),
+                    WIDTH: F.coalesce(F.col("_fine"), F.col(WIDTH)),
+                    "_cut": cut,
+                }
+            ).drop("_coarse", "_fine")
+            recount = layout.where("_cut")
+    return layout.withColumn(BUCKET, coarse.cast("long")).select(*df.columns, BUCKET)
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts_col: str, target_rows: int | None) -> DataFrame:
+    if order[0] != ts_col:
+        raise ValueError("the order must start with the bucketed time column")
+    return df if BUCKET in df.columns else with_series_buckets(df, keys, ts_col, target_rows)
 
 
 def trailing_window(
@@ -190,8 +132,6 @@ def trailing_window(
     columns: Mapping[str, Callable[[WindowSpec], Column]],
     ts_col: str = "ts_ms",
     target_rows: int | None = None,
-    carry: Sequence[str] = ("price",),
-    split: bool | None = None,
 ) -> DataFrame:
     """Adds window columns whose frames reach back at most ``lookback`` rows.
 
@@ -200,62 +140,33 @@ def trailing_window(
     returns a window expression, e.g. ``lambda w: F.avg('price').over(
     w.rowsBetween(-5, 0))``. Frames must not reach more than ``lookback``
     rows back, nor forward. ``order`` must start with ``ts_col`` so that the
-    buckets follow the order. ``carry`` lists the columns the expressions read
-    from earlier rows.
+    buckets follow the order. Rows that already have ``_bucket`` keep it.
 
     The result has every input row once with the new columns, exactly as a
-    window partitioned by ``keys`` alone would give, but no task holds more
-    than one bucket of one series plus ``lookback`` halo rows.
+    window partitioned by ``keys`` alone would give. The rows are shuffled and
+    sorted once and written to the shared folder; the first rows of each bucket
+    are then mended from the edges alone. The ``lookback`` rows before such a
+    row are all edges: rows of its own bucket's head, then the last rows of the
+    buckets before it.
     """
-    keys, order, carry = list(keys), list(order), list(carry)
-    if order[0] != ts_col:
-        raise ValueError("the order must start with the bucketed time column")
-    part = keys + [BUCKET]
-    ordered = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    whole = Window.partitionBy(*part)
-
-    layout = _layout(df, keys, ts_col, target_rows, split)
-    base = layout.frame
-    if not layout.split:
-        # Every series lies in one bucket: the bucketed window is the whole window.
-        return base.select("*", *[fn(ordered).alias(name) for name, fn in columns.items()])
-    ranked = base.withColumn("_rn", F.row_number().over(ordered)).withColumn(
-        "_size", F.count(F.lit(1)).over(whole)
-    )
-    computed = ranked.select("*", *[fn(ordered).alias(name) for name, fn in columns.items()])
-    out_cols = list(base.columns) + list(columns)
-
-    # Rows past the first `lookback` of their bucket see a complete frame.
-    body = computed.where(F.col("_rn") > lookback).select(*out_cols)
-
-    # The last `lookback` rows of each bucket, gathered per bucket.
-    fields = list(dict.fromkeys(order + carry))
-    tails = (
-        ranked.where(F.col("_size") - F.col("_rn") < lookback)
-        .groupBy(*part)
-        .agg(F.collect_list(F.struct(*[F.col(c) for c in fields])).alias("_tail"))
-    )
-    # For each bucket: the last `lookback` rows of all earlier buckets. Each
-    # non-empty bucket has at least one row, so `lookback` earlier buckets
-    # always hold enough rows.
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-lookback, -1)
-    gathered = F.array_sort(F.flatten(F.collect_list("_tail").over(earlier)))
-    start = F.greatest(F.size("_g") - F.lit(lookback - 1), F.lit(1))
-    halo = (
-        tails.select(*part, gathered.alias("_g"))
-        .select(*part, F.explode(F.slice(F.col("_g"), start, F.lit(lookback))).alias("_row"))
-        .select(*part, *[F.col("_row").getField(c).alias(c) for c in fields], F.lit(True).alias("_halo"))
-    )
-    heads = ranked.where(F.col("_rn") <= lookback).select(
-        *[c for c in base.columns], F.lit(False).alias("_halo")
-    )
-    patched = (
-        heads.unionByName(halo, allowMissingColumns=True)
-        .select("*", *[fn(ordered).alias(name) for name, fn in columns.items()])
-        .where(~F.col("_halo"))
-        .select(*out_cols)
+    keys = list(keys)
+    base = _bucketed(df, keys, order, ts_col, target_rows)
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*ascending)
+    in_series = Window.partitionBy(*keys).orderBy(*ascending)
+    computed = stored_once(
+        base.select(
+            "*",
+            (F.row_number().over(in_bucket) <= lookback).alias("_head"),
+            F.lead(F.lit(1), lookback).over(in_bucket).isNull().alias("_tail"),
+            *[fn(in_bucket).alias(name) for name, fn in columns.items()],
+        ),
+        "series_window",
     )
-    return body.unionByName(patched)
+    edges = computed.where(F.col("_head") | F.col("_tail")).drop(*columns)
+    mended = edges.select("*", *[fn(in_series).alias(name) for name, fn in columns.items()])
+    result = [*base.columns, *columns]
+    return computed.where(~F.col("_head")).select(*result).unionByName(mended.where("_head").select(*result))
 
 
 def previous_non_null(
@@ -266,7 +177,6 @@ def previous_non_null(
     output: str,
     ts_col: str = "ts_ms",
     target_rows: int | None = None,
-    split: bool | None = None,
 ) -> DataFrame:
     """Adds ``output``: ``value`` of the series' most recent earlier row where it is not null.
 
@@ -274,25 +184,18 @@ def previous_non_null(
     ``ts_col`` and be unique per series). Computed per bucket, with the last
     non-null value of earlier buckets carried over one summary row per bucket.
     """
-    keys, order = list(keys), list(order)
-    if order[0] != ts_col:
-        raise ValueError("the order must start with the bucketed time column")
-    part = keys + [BUCKET]
-    ordered = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    layout = _layout(df, keys, ts_col, target_rows, split)
-    base = layout.frame
-    in_bucket = base.withColumn(
-        "_prev_in", F.last(F.col(value), ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    if not layout.split:
-        return in_bucket.withColumnRenamed("_prev_in", output)
-    has_value = F.col(value).isNotNull()
-    # Last non-null value of each bucket (null when it has none); max_by skips
-    # rows whose ordering is null.
-    per_bucket = base.groupBy(*part).agg(
-        F.max_by(F.col(value), F.when(has_value, F.struct(*[F.col(c) for c in order]))).alias("_last")
+    part = [*keys, BUCKET]
+    base = _bucketed(df, keys, order, ts_col, target_rows)
+    earlier_rows = (
+        Window.partitionBy(*part)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    in_bucket = base.withColumn("_prev_in", F.last(F.col(value), ignorenulls=True).over(earlier_rows))
+    # Last non-null value of each bucket that has one.
+    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    per_bucket = base.groupBy(*part).agg(F.max_by(value, F.when(F.col(value).isNotNull(), place)).alias("_last"))
+    earlier_buckets = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*part, F.last("_last", ignorenulls=True).over(earlier_buckets).alias("_carry"))
     joined = in_bucket.join(carried, on=part, how="left")
-    return joined.withColumn(output, F.coalesce(F.col("_prev_in"), F.col("_carry"))).drop("_prev_in", "_carry")
+    return joined.withColumn(output, F.coalesce("_prev_in", "_carry")).drop("_prev_in", "_carry")

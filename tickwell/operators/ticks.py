@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date_of_millis
-from .series import BUCKET, SeriesLayout, bucket_series
+from .series import BUCKET, with_series_buckets
 
 
 def current_ticks(
@@ -33,28 +33,25 @@ def current_ticks(
     ``delivery_stats``, adds ``deliveries`` (rows, repeats counted) and
     ``first_landed_at``. Deliveries are clustered by ``(coin_id, ts_ms)``.
     """
-    return _reduce(bronze, landed_col, delivery_stats, None)
+    return _reduce(bronze, landed_col, delivery_stats)
 
 
 def current_ticks_by_series(
     bronze: DataFrame, landed_col: str = "landed_at", target_rows: int | None = None, keep_landing: bool = False
-) -> SeriesLayout:
+) -> DataFrame:
     """Current ticks with their series bucket, clustered by ``(coin_id, bucket)``.
 
-    Returns the layout, so the windows that follow know whether any series
-    spans several buckets. With ``keep_landing``, adds ``_landed_at``, the
+    With ``keep_landing``, adds ``_landed_at``, the
     latest landing time among the tick's deliveries.
     """
-    layout = bucket_series(bronze, ["coin_id"], "ts_ms", target_rows)
-    return SeriesLayout(_reduce(bronze, landed_col, False, layout, keep_landing), layout.split)
+    bucketed = with_series_buckets(bronze, ["coin_id"], "ts_ms", target_rows)
+    return _reduce(bucketed, landed_col, False, keep_landing)
 
 
-def _reduce(
-    bronze: DataFrame, landed_col: str, delivery_stats: bool, layout: SeriesLayout | None, keep_landing: bool = False
-) -> DataFrame:
-    keep_bucket = layout is not None
+def _reduce(bronze: DataFrame, landed_col: str, delivery_stats: bool, keep_landing: bool = False) -> DataFrame:
+    keep_bucket = BUCKET in bronze.columns
     if keep_bucket:
-        clustered = layout.frame.repartition("coin_id", BUCKET)
+        clustered = bronze.repartition("coin_id", BUCKET)
         tick_key = ["coin_id", BUCKET, "ts_ms"]
     else:
         clustered = bronze.repartition("coin_id", "ts_ms")

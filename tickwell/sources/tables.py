@@ -83,6 +83,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for plans that read it more than once.
+
+    The copy survives lost executors, and its file sizes tell Spark whether a
+    join may broadcast it.
+    """
+    return overwrite_table(df, new_workspace(df.sparkSession, job))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Appends rows to the table at ``path`` without removing duplicates."""
     writer = df.write.mode("append")
