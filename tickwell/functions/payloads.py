@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# View of the one member the loaders need. Elements are read as text, so that one
-# that is no number leaves the shape of the others to be judged.
-PRICE_BODY_SCHEMA = "prices array<array<string>>"
+# View of one series of a body. Elements are read as text, so that one that is no
+# number leaves the shape of the others to be judged.
+SERIES_SCHEMA = "{member} array<array<string>>"
 # Untyped view used only to tell "no prices member" from "bad elements".
 RAW_PRICE_BODY_SCHEMA = "prices array<string>"
 STRICT_JSON = {"allowNonNumericNumbers": "false"}
@@ -28,17 +28,22 @@ def _ending_as_object(body: Column) -> Column:
     return F.when(body.rlike(r"\}\s*\z"), body)
 
 
-def price_pairs(body: Column) -> Column:
-    """``array<array<double>>`` of the body's ``prices`` member, null if absent.
+def series_pairs(body: Column, member: str = "prices") -> Column:
+    """``array<array<double>>`` of a member of the body such as ``prices``, null if absent.
 
     Elements that are no finite number become null. Nothing but white space may
     follow the object.
     """
-    pairs = F.from_json(_ending_as_object(body), PRICE_BODY_SCHEMA, STRICT_JSON).getField("prices")
+    pairs = F.from_json(_ending_as_object(body), SERIES_SCHEMA.format(member=member), STRICT_JSON).getField(member)
     number = lambda x: F.when(x.rlike("^-?[0-9]"), x.try_cast("double"))
     return F.transform(pairs, lambda pair: F.transform(pair, number))
 
 
+def has_short_pair(pairs: Column) -> Column:
+    """True when some element is not an array of at least two elements."""
+    return F.exists(pairs, lambda p: p.isNull() | (F.size(p) < 2))
+
+
 def with_payload_verdict(payloads: DataFrame, body: str = "body", status: str = "status") -> DataFrame:
     """Adds ``_pairs`` (parsed prices) and ``reason`` (null for a good payload).
 
@@ -48,13 +53,12 @@ def with_payload_verdict(payloads: DataFrame, body: str = "body", status: str =
     untyped parse runs only for the rare bodies the typed parse rejects.
     """
     parsed = payloads.withColumn(
-        "_pairs", F.when(F.col(status) == 200, price_pairs(F.col(body)))
+        "_pairs", F.when(F.col(status) == 200, series_pairs(F.col(body)))
     )
-    bad_element = F.exists(F.col("_pairs"), lambda p: p.isNull() | (F.size(p) < 2))
     raw_prices = F.from_json(_ending_as_object(F.col(body)), RAW_PRICE_BODY_SCHEMA, STRICT_JSON).getField("prices")
     reason = (
         F.when(F.col(status).isNull() | (F.col(status) != 200), F.lit(REASON_STATUS))
-        .when(F.col("_pairs").isNotNull(), F.when(bad_element, F.lit(REASON_SHORT_PAIR)))
+        .when(F.col("_pairs").isNotNull(), F.when(has_short_pair(F.col("_pairs")), F.lit(REASON_SHORT_PAIR)))
         .when(raw_prices.isNull(), F.lit(REASON_NO_PRICES))
         .otherwise(F.lit(REASON_SHORT_PAIR))
     )

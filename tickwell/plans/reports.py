@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import MS_PER_HOUR, millis_of_date_text, millis_of_timestamp, utc_date_of_millis
 from ..operators.quality import LATE_AFTER_MS, gaps, row_repeats, top_k
+from ..operators.series import BUCKET, with_series_buckets
 from ..operators.ticks import current_ticks, latest_prices
 from ..sources.tables import new_workspace, overwrite_table, read_table
 from .averages import CURRENT_TICKS_SQL
@@ -131,6 +132,24 @@ WHERE ts_ms - prev > 7200000
 """
 
 
+def series_bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin, the time buckets in which the averaging jobs process it, and the ticks in each.
+
+    A bucket ends with its last tick. Buckets hold many ticks each, so one
+    coin's list is short.
+    """
+    bronze = read_table(spark, data_dir, "bronze_ticks").select("coin_id", "ts_ms")
+    ticks = with_series_buckets(bronze, ["coin_id"]).repartition("coin_id", BUCKET).distinct()
+    end = F.max("ts_ms") + 1
+    buckets = ticks.groupBy("coin_id", F.col(BUCKET).alias("start_ms")).agg(
+        end.alias("end_ms"), (end - F.col("start_ms")).alias("width_ms"), F.count(F.lit(1)).alias("rows")
+    )
+    listed = F.array_sort(F.collect_list(F.struct("start_ms", "end_ms", "width_ms", "rows")))
+    return buckets.groupBy("coin_id").agg(
+        F.sum("rows").alias("ticks"), listed.alias("buckets"), F.max("rows").alias("max_rows")
+    )
+
+
 def stale_series(spark: SparkSession, data_dir: str, max_lag_hours: float = 24.0) -> DataFrame:
     """Coins whose latest tick lags the newest tick overall by more than ``max_lag_hours``."""
     bronze = read_table(spark, data_dir, "bronze_ticks")

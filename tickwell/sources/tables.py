@@ -105,9 +105,15 @@ def truncate_table(spark: SparkSession, path: str, schema: StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def save_as_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Writes a catalog table; ``overwrite`` replaces rows and schema."""
-    df.write.format(fmt).mode(mode).saveAsTable(name)
+def save_as_table(
+    df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet", path: str | None = None
+) -> None:
+    """Writes a catalog table; ``overwrite`` replaces rows and schema.
+
+    With ``path`` the files lie there, outside the catalog's own folder.
+    """
+    writer = df.write.format(fmt).mode(mode)
+    (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def truncate_catalog_table(spark: SparkSession, name: str) -> None:
