@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tickwell.plans import averages, catalog, checks, incremental, loads, reports, runs, streams
+from tickwell.plans import averages, catalog, checks, history, incremental, loads, reports, runs, streams, trading
 
 from .conftest import data_root
 
@@ -28,6 +28,8 @@ JOBS = [
     catalog.catalog_name_collisions, catalog.series_names, catalog.unknown_coins,
     runs.date_to_epoch_seconds, runs.lookback_bounds, runs.parse_coin_list, runs.build_requests,
     runs.run_validation, runs.run_delivery_report,
+    history.coin_history_by_name, history.daily_market_history, history.history_backfill_plan, history.warehouse_rebuild,
+    trading.hourly_runs_to_signals, trading.signal_backtest, reports.series_bucket_report,
     loads.extract_price_pairs, loads.payload_rejects, loads.payload_retry_dedup, loads.history_range_load,
     loads.multi_coin_history_load, loads.bronze_append_load, loads.warehouse_merge_day_key,
     loads.warehouse_merge_tick_key, loads.replay_hourly_runs, loads.replay_hourly_runs_day_key,

@@ -6,11 +6,13 @@ deliveries. The current price of a tick is the largest price among its
 latest deliveries, i.e. the maximum of ``(landed_at, price)`` over them, so a
 new batch merges with the stored tick by taking the larger pair.
 
-A refresh then recomputes, for each coin the batch touches, the days from its
+A refresh then averages, for each coin the batch touches, the days from its
 earliest touched day onward, with the 20 stored rows before that day as
-context (found through a small per-coin-day row count index), and rewrites
-only those date partitions. A late tick therefore changes the up to 20 later
-averages it should, and the result equals a full recompute.
+context (found through a small index of the days each coin has). It rewrites
+only the date partitions that hold a changed tick or one of the 20 ticks after
+it, which are all the rows that can differ, so the result equals a full
+recompute. The index is kept in versions: a refresh that fails leaves the last
+complete one in place and can be repeated.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import types as T
 from ..functions.dates import utc_date_of_millis
 from ..operators.averages import LONG_PRECEDING, with_moving_averages
 from ..operators.ticks import current_ticks_by_series
-from ..sources.tables import append_table, new_workspace, overwrite_table, read_path, read_table
+from ..sources.tables import append_table, new_workspace, overwrite_table, path_exists, read_path, read_table
+from ..streaming.sinks import write_batch
 from .averages import SILVER_COLUMNS
 from .loads import BRONZE_SCHEMA, GOOD_PAIRS_SQL, new_bronze_rows
 
@@ -38,7 +41,7 @@ STORED_SCHEMA = T.StructType(
         T.StructField("_landed_at", T.TimestampType()),
     ]
 )
-INDEX_SCHEMA = "coin_id string, date date, rows bigint"
+INDEX_SCHEMA = T.StructType([STORED_SCHEMA["coin_id"], STORED_SCHEMA["date"]])
 
 
 def current_with_landing(deliveries: DataFrame) -> DataFrame:
@@ -59,14 +62,22 @@ def build_silver(bronze: DataFrame, path: str, index_path: str) -> None:
     # task to a few dates, so the table gets few files per date.
     stored = averaged.select(*STORED_COLUMNS).repartitionByRange("date", "coin_id")
     stored.write.mode("overwrite").partitionBy("date").parquet(path)
-    index = read_path(bronze.sparkSession, path, STORED_SCHEMA).groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
-    overwrite_table(index, index_path)
+    write_batch(read_path(bronze.sparkSession, path, STORED_SCHEMA).select("coin_id", "date").distinct(), index_path, 0)
+
+
+def newest_version(spark: SparkSession, index_path: str) -> int:
+    """The number of the last complete version of the day index."""
+    version = 0
+    while path_exists(spark, f"{index_path}/batch_id={version + 1}/_SUCCESS"):
+        version += 1
+    return version
 
 
 def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path: str, scratch: str) -> None:
     """Applies one landed batch (bronze-shaped rows) to the stored silver table."""
     silver = read_path(spark, path, STORED_SCHEMA)
-    index = read_path(spark, index_path, INDEX_SCHEMA)
+    version = newest_version(spark, index_path)
+    index = read_path(spark, f"{index_path}/batch_id={version}", INDEX_SCHEMA)
     batch_ticks = current_with_landing(batch)
     # Earliest touched day per coin; everything of that coin from there on is recomputed.
     starts = batch_ticks.groupBy("coin_id").agg(F.min("date").alias("_start"))
@@ -86,33 +97,35 @@ def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path:
     needed = region_days.unionByName(context_days.select("coin_id", "date")).distinct()
     first_needed = needed.agg(F.min("date")).scalar()
     stored = silver.where(F.col("date") >= first_needed).join(needed, on=["coin_id", "date"], how="left_semi")
+    ticks = ["coin_id", "ts_ms", "date", "price", "_landed_at"]
+    best = F.max(F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p")))
+    known = F.max(F.when(F.col("_known"), F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p"))))
     merged = (
-        stored.select("coin_id", "ts_ms", "date", "price", "_landed_at")
-        .unionByName(batch_ticks.select("coin_id", "ts_ms", "date", "price", "_landed_at"))
+        stored.select(*ticks, F.lit(True).alias("_known"))
+        .unionByName(batch_ticks.select(*ticks, F.lit(False).alias("_known")))
         .groupBy("coin_id", "ts_ms", "date")
-        .agg(F.max(F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p"))).alias("_b"))
-        .select("coin_id", "ts_ms", "date", F.col("_b.p").alias("price"), F.col("_b.l").alias("_landed_at"))
+        .agg(best.alias("_b"), (~known.eqNullSafe(best)).alias("_changed"))
+        .select("coin_id", "ts_ms", "date", F.col("_b.p").alias("price"), F.col("_b.l").alias("_landed_at"), "_changed")
     )
     # Written once: the window below sizes its buckets from it and then reads it again.
     merged = overwrite_table(merged, f"{scratch}/recompute_input")
-    recomputed = with_moving_averages(merged).join(region_days, on=["coin_id", "date"], how="left_semi")
-    # Rewritten partitions: every date of the region, with untouched coins kept as stored.
-    dates = region_days.select("date").distinct()
+    reached = lambda w: F.max("_changed").over(w.rowsBetween(-LONG_PRECEDING, Window.currentRow))
+    recomputed = with_moving_averages(merged, more={"_stale": reached})
+    stale_days = overwrite_table(recomputed.where("_stale").select("coin_id", "date").distinct(), f"{scratch}/stale_days")
+    # Rewritten partitions: every date with a stale row, other coins kept as stored.
     kept = (
         silver.where(F.col("date") >= first_needed)
-        .join(dates, on="date", how="left_semi")
-        .join(region_days, on=["coin_id", "date"], how="left_anti")
+        .join(stale_days.select("date").distinct(), on="date", how="left_semi")
+        .join(stale_days, on=["coin_id", "date"], how="left_anti")
     )
+    fresh = recomputed.join(stale_days, on=["coin_id", "date"], how="left_semi")
     staged = f"{scratch}/silver_partitions"
-    kept.select(*STORED_COLUMNS).unionByName(recomputed.select(*STORED_COLUMNS)).write.mode("overwrite").partitionBy(
+    kept.select(*STORED_COLUMNS).unionByName(fresh.select(*STORED_COLUMNS)).write.mode("overwrite").partitionBy(
         "date"
     ).parquet(staged)
     rewritten = read_path(spark, staged, STORED_SCHEMA)
     rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    fresh_counts = rewritten.groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("rows"))
-    new_index = index.join(fresh_counts.select("date").distinct(), on="date", how="left_anti").unionByName(fresh_counts)
-    overwrite_table(new_index, f"{scratch}/index")
-    overwrite_table(read_path(spark, f"{scratch}/index", INDEX_SCHEMA), index_path)
+    write_batch(index.unionByName(stale_days).distinct(), index_path, version + 1)
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

@@ -267,9 +267,9 @@ def _run_order(runs: DataFrame, payloads: DataFrame) -> list:
 
 
 def merge_target(
-    spark: SparkSession, warehouse: DataFrame, inserted: str, keys: Sequence[str], from_s: int, to_s: int
+    spark: SparkSession, warehouse: DataFrame, inserted: str, keys: Sequence[str], run_id: int, from_s: int, to_s: int
 ) -> DataFrame:
-    """The warehouse rows a landing of ``[from_s, to_s)`` can match, with rows inserted so far.
+    """The warehouse rows a landing of ``[from_s, to_s)`` can match, with rows that other runs inserted.
 
     Landing rows have ``ts_ms`` in the range and ``date`` its UTC day, so an
     equal tick key implies ``ts_ms`` in the range and an equal day key implies
@@ -285,7 +285,7 @@ def merge_target(
     base = warehouse.where(in_ticks if list(keys) == list(TICK_KEY) else in_days).select(*keys)
     if not path_exists(spark, inserted):
         return base
-    own = read_path(spark, inserted, INSERTED_SCHEMA).where(in_days)
+    own = read_path(spark, inserted, INSERTED_SCHEMA).where(in_days & (F.col("run_id") != F.lit(run_id)))
     if list(keys) == list(TICK_KEY):
         own = own.where(in_ticks)
     return base.unionByName(own.select(*keys))
@@ -304,17 +304,16 @@ def load_cycle(
     """One cycle: land the run's rows, merge them into the warehouse, then empty landing.
 
     Safe to repeat after a failure at any step: landing is rebuilt from the
-    stored responses, the merge skips keys already stored (including rows of
-    an earlier attempt of this cycle), and landing is emptied only after the
-    merge's rows are committed.
+    stored responses, the merge replaces whatever an earlier attempt of this
+    cycle inserted, and landing is emptied only after the merge's rows are
+    committed.
     """
     landing = f"{root}/landing"
     inserted = f"{root}/warehouse_inserted"
     landed = candidates.where(F.col("run_id") == F.lit(run_id)).select("coin_id", "ts_ms", "date", "price")
     landed = overwrite_table(landed, landing)
-    target = merge_target(spark, warehouse, inserted, keys, from_s, to_s)
-    merged = insert_only(landed, target, keys).withColumn("run_id", F.lit(run_id).cast("long"))
-    append_table(merged, inserted, partition_by=["date"])
+    target = merge_target(spark, warehouse, inserted, keys, run_id, from_s, to_s)
+    overwrite_table(insert_only(landed, target, keys), f"{inserted}/run_id={run_id}", partition_by=["date"])
     truncate_table(spark, landing, TICK_SCHEMA)
 
 
@@ -389,7 +388,7 @@ def backfill_runs(
     Gives the rows the run-by-run replay inserts (the first run in trigger
     order that delivers a new key inserts it) with one parse of the responses,
     one anti-join and one aggregation, instead of one cycle per run; the rows
-    are appended to the warehouse's inserted table partitioned by date.
+    are appended to the warehouse's inserted table partitioned by run and date.
     """
     root = workspace or new_workspace(spark, "backfill")
     runs = read_table(spark, data_dir, "load_runs")
@@ -400,7 +399,7 @@ def backfill_runs(
     ordered = candidates.join(order, on="run_id")
     inserted = first_delivery_wins(ordered, read_table(spark, data_dir, "warehouse_ticks"), keys, ["_order"])
     rows = inserted.select("coin_id", "ts_ms", "date", "price", "run_id")
-    append_table(rows, f"{root}/warehouse_inserted", partition_by=["date"])
+    append_table(rows, f"{root}/warehouse_inserted", partition_by=["run_id", "date"])
     return read_path(spark, f"{root}/warehouse_inserted", INSERTED_SCHEMA).select(
         "run_id", "coin_id", "ts_ms", "date", "price"
     )

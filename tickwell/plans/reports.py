@@ -3,11 +3,11 @@ coverage, summaries, quality, approximate statistics and previews."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import MS_PER_HOUR, millis_of_date_text, millis_of_timestamp, utc_date_of_millis
-from ..operators.quality import LATE_AFTER_MS, gaps, row_repeats, top_k
+from ..operators.quality import LATE_AFTER_MS, gaps, top_k
 from ..operators.series import BUCKET, with_series_buckets
 from ..operators.ticks import current_ticks, latest_prices
 from ..sources.tables import new_workspace, overwrite_table, read_table
@@ -33,30 +33,21 @@ GROUP BY coin_id, ts_ms
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks whose deliveries carry two or more distinct non-null prices.
 
-    Deliveries are clustered once by tick; the price statistics and the
-    current price are both computed on that clustering and joined without
-    another shuffle.
+    Deliveries are clustered once by tick, and each aggregation groups finer
+    than that. A price counts once, at its latest landing.
     """
-    bronze = read_table(spark, data_dir, "bronze_ticks").select("coin_id", "ts_ms", "price", "landed_at")
-    clustered = bronze.repartition("coin_id", "ts_ms")
-    disputed = (
-        clustered.groupBy("coin_id", "ts_ms")
-        .agg(
-            F.count_distinct("price").alias("prices"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-        .where(F.col("prices") >= 2)
+    bronze = read_table(spark, data_dir, "bronze_ticks").repartition("coin_id", "ts_ms")
+    by_price = bronze.groupBy("coin_id", "ts_ms", "price").agg(F.max("landed_at").alias("_landed"))
+    by_landing = by_price.groupBy("coin_id", "ts_ms", "_landed").agg(
+        F.count("price").alias("_n"), F.min("price").alias("_lo"), F.max("price").alias("_hi")
     )
-    current = (
-        clustered.groupBy("coin_id", "ts_ms", "landed_at")
-        .agg(F.max("price").alias("_p"))
-        .groupBy("coin_id", "ts_ms")
-        .agg(F.max_by("_p", "landed_at").alias("current_price"))
-    )
-    return disputed.join(current, on=["coin_id", "ts_ms"]).select(
-        "coin_id", "ts_ms", "prices", "min_price", "max_price", "current_price"
+    ticks = by_landing.groupBy("coin_id", "ts_ms").agg(
+        F.sum("_n").alias("prices"),
+        F.min("_lo").alias("min_price"),
+        F.max("_hi").alias("max_price"),
+        F.max_by("_hi", "_landed").alias("current_price"),
     )
+    return ticks.where(F.col("prices") >= 2)
 
 
 PRICE_CORRECTIONS_SQL = """
@@ -201,22 +192,26 @@ FROM current_ticks GROUP BY coin_id
 def tick_quality_report(spark: SparkSession, data_dir: str, flagged_target: str | None = None) -> DataFrame:
     """Per run: rows with null or non-positive prices, wrong stored dates and exact repeats.
 
-    Runs with any problem are also written to a flagged-runs table.
+    Exact copies are counted first, so all measures come from one pass. Runs
+    with any problem are also written to a flagged-runs table.
     """
     bronze = read_table(spark, data_dir, "bronze_ticks")
-    problems = bronze.groupBy("run_id").agg(
-        F.count(F.when(F.col("price").isNull(), True)).alias("null_price"),
-        F.count(F.when(F.col("price") <= 0, True)).alias("bad_price"),
-        F.count(F.when(F.col("date") != utc_date_of_millis(F.col("ts_ms")), True)).alias("date_off"),
-    )
-    repeats = row_repeats(bronze, ["run_id"])
-    report = repeats.join(problems, on="run_id").select(
-        "run_id", "rows", "null_price", "bad_price", "date_off", "repeated"
-    )
-    path = flagged_target or f"{new_workspace(spark, 'quality')}/flagged_runs"
-    overwrite_table(
-        report.where((F.col("null_price") + F.col("bad_price") + F.col("date_off") + F.col("repeated")) > 0), path
+    copies = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def rows_with(problem: Column) -> Column:
+        return F.sum(F.when(problem, F.col("_n")).otherwise(0))
+
+    measured = copies.groupBy("run_id").agg(
+        F.sum("_n").alias("rows"),
+        rows_with(F.col("price").isNull()).alias("null_price"),
+        rows_with(F.col("price") <= 0).alias("bad_price"),
+        rows_with(F.col("date") != utc_date_of_millis(F.col("ts_ms"))).alias("date_off"),
+        F.sum(F.col("_n") - 1).alias("repeated"),
     )
+    root = new_workspace(spark, "quality")
+    report = overwrite_table(measured, f"{root}/report")
+    flagged = report.where(F.col("null_price") + F.col("bad_price") + F.col("date_off") + F.col("repeated") > 0)
+    overwrite_table(flagged, flagged_target or f"{root}/flagged_runs")
     return report
 
 
