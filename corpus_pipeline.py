@@ -42,8 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of 100 bytes that occur earlier; documents with nothing left go."""
-    left = remove_repeated_passages(docs, with_text=True).where("text <> ''").select("doc_id", "text").dropDuplicates(["doc_id"])
-    kept = docs.drop("text", "n_chars").join(left, "doc_id")
+    kept = remove_repeated_passages(docs, with_text=True).where("text <> ''").select("row.*", "text")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwell.llm.suffix_sort import sort_suffixes
-from tickwell.llm.text import id_and_text, mixed, slices_by_size, utf8_view
+from tickwell.llm.text import mixed, slices_by_size, utf8_view
 from tickwell.sources.tables import new_workspace, overwrite_table
 
 _SLICE_BYTES = 6 << 20
@@ -203,20 +204,22 @@ def remove_repeated_passages(docs: DataFrame, depth: int = 100, id_col: str = "d
     strings are judged on the texts as given. Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256``, a row
     for each row; with ``with_text`` also the ``text`` that is left, without
-    characters that lost some of their bytes. Null texts are empty. A missing
+    characters that lost some of their bytes, and ``row``, a struct of the row's
+    other columns. Null texts are empty. A missing
     id comes before all others. Equal rows count as one document, and so get
     the same result; different texts of one id come in the order of a hash.
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "repeated-passages")
-    texts = id_and_text(docs, id_col, text_col).select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row")] if with_text else []
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *others)
     texts = texts.withColumn("mark", F.xxhash64("text"))
     # Of equal long texts, only the first keeps anything; the others go whole.
     first = texts.where(F.octet_length("text") >= depth).select("doc_id", "mark", F.unhex(F.md5("text")).alias("digest"))
     first = overwrite_table(first, f"{folder}/digests")
     copies = first.join(first.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1"), "digest").where("doc_id > least").select("doc_id", "mark").distinct()
     copies = overwrite_table(copies, f"{folder}/copies")
-    runs = _suspects(texts, depth).join(copies, ["doc_id", "mark"], "left_anti")
+    runs = _suspects(texts.select("doc_id", "text", "mark"), depth).join(copies, ["doc_id", "mark"], "left_anti")
     spans = _repeats(texts, runs, depth, folder).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("begin", "size")).alias("spans"))
     spans = spans.unionByName(copies.withColumn("spans", F.array(F.struct(F.lit(0).alias("begin"), F.lit(-1).alias("size")))))
 
@@ -236,10 +239,12 @@ def remove_repeated_passages(docs: DataFrame, depth: int = 100, id_col: str = "d
                 row = (len(text), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum()), hashlib.sha256(left).hexdigest())
                 rows.append((*row, _whole_characters(text, gone)) if with_text else row)
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.string()] * 2, strict=False)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"][: len(columns) + 1])
+            columns += [part.column("row")] if with_text else []
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], schema.names)
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    done = texts.join(spans, ["doc_id", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(remove, schema + ", text string" * with_text)
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text)
+    schema = T.StructType([*schema, *(f for f in texts.schema if f.name == "row")])
+    done = texts.join(spans, ["doc_id", "mark"], "left").drop("mark").mapInArrow(remove, schema)
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
 
 
