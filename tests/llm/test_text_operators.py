@@ -101,6 +101,14 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert found == without_repeats(rows)
 
 
+def test_equal_rows_count_as_one_document(spark, docs, rows):
+    first = min(r[0] for r in rows if r[1] and len(r[1]) > 100)
+    unkeyed = docs.where(f"doc_id >= {first}").replace(first, None, "doc_id")
+    found = [tuple(r) for r in remove_repeated_passages(unkeyed.union(unkeyed.repartition(2))).collect()]
+    wanted = without_repeats([r for r in rows if r[0] >= first])
+    assert sorted(found, key=str) == sorted([(None if i == first else i, *w) for i, w in wanted.items()] * 2, key=str)
+
+
 def test_suffixes_are_sorted_like_strings():
     data = np.random.default_rng(3).integers(97, 99, 1500).astype(np.uint8)
     data[700:1000], data[1200:1400] = data[100:400], 97

@@ -60,7 +60,8 @@ def _runs(texts: pa.Array, depth: int) -> tuple[np.ndarray, ...]:
     least, at = _least_hashes(data, depth)
     change = np.flatnonzero(least[1:] != least[:-1]) + 1
     ends = np.maximum(bounds[:-1], bounds[1:] - depth + 1)  # no passage of the text starts from here on
-    cuts = np.unique(np.concatenate([change, bounds[:-1], ends, np.arange(0, len(least), _LONGEST_RUN), [len(least)]]))
+    pieces = [np.arange(a, b, _LONGEST_RUN) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]  # equal texts are cut alike
+    cuts = np.unique(np.concatenate([change, bounds[:-1], ends, *pieces, [len(least)]]))
     cuts = cuts[cuts <= len(least)]
     first, size = cuts[:-1], np.diff(cuts)
     of = np.searchsorted(bounds, first, side="right") - 1
@@ -191,7 +192,9 @@ def _repeats(texts: DataFrame, runs: DataFrame, depth: int, folder: str) -> Data
         for out in _settle([*(table.column(c).to_numpy() for c in _RUN), table.column("bytes").to_pylist()], depth):
             yield out.filter(out.column("bytes").is_null())
 
-    by_doc = runs.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("least", "begin", "size")).alias("runs"))
+    # Of equal rows one is looked at, else each would repeat the other.
+    by_doc = runs.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("least", "begin", "size")).alias("runs"))
+    texts = texts.select("doc_id", "mark", "text").dropDuplicates(["doc_id", "mark"])
     local = overwrite_table(texts.join(by_doc, ["doc_id", "mark"]).mapInArrow(cut, _SEGMENT_SCHEMA), f"{folder}/segments")
     across = local.where("bytes is not null").repartition("least").sortWithinPartitions("least").mapInArrow(compare, _SEGMENT_SCHEMA)
     return local.where("bytes is null").unionByName(across).select("doc_id", "mark", "begin", "size")
