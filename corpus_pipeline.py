@@ -35,9 +35,15 @@ def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies (five-word shingles, 80 % alike)."""
-    copies = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the first document of each group of near copies (five-word shingles, 80 % alike).
+
+    Every row is a document of its own, whatever its id. The first has the
+    smallest id; a missing id comes before all others.
+    """
+    rows = overwrite_table(docs.withColumn("__row", F.monotonically_increasing_id()), new_workspace(spark, "numbered"))
+    groups = similar_groups(rows, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    firsts = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    return rows.join(firsts.select("first.__row"), "__row", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import without_repeats
+from corpus_pipeline import one_of_each_group, without_repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -33,3 +33,10 @@ def test_repeats_are_cut_from_each_row(spark, texts):
     a, b, c, d, _ = texts
     rows = [(None, a, "x"), (None, b, "y"), (4, c, "x"), (4, d, "y"), (5, "new " + a, "z")]
     assert found(without_repeats(spark, table(spark, rows), "")) == wanted([*rows[:4], (5, "new ", "z")])
+
+
+def test_near_copies_are_judged_by_row(spark, texts):
+    a, b, c, d, e = texts
+    rows = [(1, a, "x"), (2, a + " more", "x"), (2, b, "y"), (3, c, "x"), (3, c, "x"), (None, d, "x"), (None, d, "x"), (None, e, "y"), (9, e, "z")]
+    left = [(1, a, "x"), (2, b, "y"), (3, c, "x"), (None, d, "x"), (None, e, "y")]
+    assert found(one_of_each_group(spark, table(spark, rows), "")) == wanted(left)
