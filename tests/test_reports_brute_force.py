@@ -11,6 +11,7 @@ import urllib.parse
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tickwell.plans import catalog, loads, reports, runs
 from tickwell.sources.fetch import fetch_histories
@@ -219,6 +220,14 @@ def test_fetch_runs_every_request_once(spark, data_dir):
     assert fetched.where("status = 200").count() == requested.count()
 
 
+def test_fetcher_sees_every_column_of_a_request(spark, data_dir):
+    # The answers are made up for the test.
+    requested = runs.build_requests(spark, data_dir).withColumn("answer", F.concat("coin_id", F.lit(" "), "run_id"))
+    fetched = fetch_histories(requested, lambda request: (200, request["answer"]), parallelism=4)
+    assert "answer" not in fetched.columns
+    assert fetched.where(F.col("body") == F.concat("coin_id", F.lit(" "), "run_id")).count() == requested.count()
+
+
 def test_http_fetcher_builds_urls_and_retries_rate_limits(monkeypatch):
     import io
     import urllib.error

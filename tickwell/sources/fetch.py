@@ -98,15 +98,16 @@ class HttpFetcher:
 def fetch_histories(requests: DataFrame, fetcher: Fetcher, parallelism: int = 8) -> DataFrame:
     """One response row per request, fetched in parallel on executors.
 
-    ``requests`` has ``run_id, coin_id, path, vs_currency, from_s, to_s``.
-    Returns those columns plus ``status``, ``fetched_at`` and ``body``.
+    ``requests`` has ``run_id, coin_id, path, vs_currency, from_s, to_s``; the
+    fetcher sees any further columns too. Returns those six columns plus
+    ``status``, ``fetched_at`` and ``body``.
     """
     columns = ["run_id", "coin_id", "path", "vs_currency", "from_s", "to_s"]
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, bodies, times = [], [], []
-            for request in batch[columns].to_dict("records"):
+            for request in batch.to_dict("records"):
                 status, body = fetcher(request)
                 statuses.append(status)
                 bodies.append(body)
@@ -117,4 +118,4 @@ def fetch_histories(requests: DataFrame, fetcher: Fetcher, parallelism: int = 8)
             out["body"] = bodies
             yield out
 
-    return requests.select(*columns).repartition(parallelism).mapInPandas(fetch_partition, FETCHED_SCHEMA)
+    return requests.repartition(parallelism).mapInPandas(fetch_partition, FETCHED_SCHEMA)
