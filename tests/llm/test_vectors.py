@@ -52,6 +52,14 @@ def test_approximate_search_finds_most_neighbours(table):
     assert hits >= 0.9 * 10 * len(wanted)
 
 
+def test_queries_of_small_parts_find_enough(spark):
+    values = np.random.default_rng(2).normal(size=(600, 8))
+    values[:588] = values[0]  # equal vectors fill most parts of the sample, and are all placed in one
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(values)], SCHEMA)
+    found = by_query(approximate_nearest(vectors, F.col("vec_id") >= 588, 20, parts=16))
+    assert {q: len(near) for q, near in found.items()} == dict.fromkeys(range(588, 600), 20)
+
+
 def test_few_or_no_vectors(table):
     for search in (exact_nearest, approximate_nearest):
         assert search(usable_vectors(table.limit(0)), F.lit(True), 5).count() == 0

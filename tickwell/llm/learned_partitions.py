@@ -21,7 +21,7 @@ from tickwell.llm.vectors import BLOCK_SCHEMA, blocks, matrix, nearest_in_blocks
 
 @dataclass(frozen=True)
 class PartitionModel:
-    """Linear classifier of a vector's part, and how many parts a query visits."""
+    """Linear classifier of a vector's part, and how many parts a query visits at least."""
 
     weights: np.ndarray
     probes: int
@@ -105,8 +105,8 @@ def approximate_nearest(vectors: DataFrame, is_query: Column, k: int, sample_row
     ``vectors`` has ``vec_id`` and ``embedding`` (equal lengths, finite). The
     partitions are learned from at most ``sample_rows`` rows, picked by a hash
     of the id; every row is indexed and every query searched. Scores are exact.
-    A query whose parts hold fewer than ``k`` vectors gets what they hold; up
-    to 8 times ``parts`` sampled rows there is one part, and the search is exact.
+    A query visits further parts until they hold ``k`` others; up to 8 times
+    ``parts`` sampled rows there is one part, and the search is exact.
     """
     picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toLocalIterator()
     sample = np.array([r["embedding"] for r in picked], np.float64)
@@ -115,16 +115,25 @@ def approximate_nearest(vectors: DataFrame, is_query: Column, k: int, sample_row
     model = learn_partitions(sample, parts, k, recall)
     weights, probes = model.weights, model.probes
 
-    def grouped(visits: int, whole: bool):
+    def grouped(sizes: np.ndarray | None = None):
+        """Blocks of data vectors by likeliest part or, given the parts' sizes, of queries by every part they visit."""
+
         def out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, rows = matrix(batch)
-                order = PartitionModel(weights, probes).order(rows)[:, :visits]
-                for p in np.unique(order):
-                    here = (order == p).any(axis=1)
-                    yield from blocks(int(p), ids[here], rows[here], lanes, whole)
+                order = PartitionModel(weights, probes).order(rows)
+                visited = np.arange(order.shape[1]) < (1 if sizes is None else probes)
+                if sizes is not None:
+                    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                    visited = visited | (before < k + 1)  # the query itself is in its first part
+                for p in range(order.shape[1]):
+                    here = ((order == p) & visited).any(axis=1)
+                    yield from blocks(p, ids[here], rows[here], lanes, sizes is not None)
 
         return out
 
-    queries = vectors.where(is_query).mapInArrow(grouped(probes, True), BLOCK_SCHEMA)
-    return nearest_in_blocks(queries, vectors.mapInArrow(grouped(1, False), BLOCK_SCHEMA), k)
+    data = vectors.mapInArrow(grouped(), BLOCK_SCHEMA)
+    sizes = np.zeros(weights.shape[1], np.int64)
+    for part, size in data.groupBy("part").agg(F.sum(F.octet_length("ids") / 8).cast("long")).collect():
+        sizes[part] = size
+    return nearest_in_blocks(vectors.where(is_query).mapInArrow(grouped(sizes), BLOCK_SCHEMA), data, k)
