@@ -28,8 +28,14 @@ LEAST_CERTAINTY = 0.5
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents whose text is in one of the languages of the corpus, and notes it in ``lang``."""
-    found = identify_languages(docs, train_language_model(docs), lang_col="__lang", score_col="__sure")
+    """Keeps documents whose text is in one of the languages of the corpus, and notes it in ``lang``.
+
+    If no document names its language, there is none to learn, and every text with a letter is kept.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, lang_col="__lang", score_col="__sure")
     found = found.where((F.col("__lang") != UNDETERMINED) & (F.col("__sure") >= LEAST_CERTAINTY))
     return found.withColumn("lang", F.col("__lang")).select(docs.columns)
 

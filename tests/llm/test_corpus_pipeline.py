@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import one_of_each_group, without_repeats
+from corpus_pipeline import in_a_language, one_of_each_group, without_repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,3 +40,8 @@ def test_near_copies_are_judged_by_row(spark, texts):
     rows = [(1, a, "x"), (2, a + " more", "x"), (2, b, "y"), (3, c, "x"), (3, c, "x"), (None, d, "x"), (None, d, "x"), (None, e, "y"), (9, e, "z")]
     left = [(1, a, "x"), (2, b, "y"), (3, c, "x"), (None, d, "x"), (None, e, "y")]
     assert found(one_of_each_group(spark, table(spark, rows), "")) == wanted(left)
+
+
+def test_texts_stay_where_no_language_is_known(spark, texts):
+    rows = [(1, texts[0], "x"), (2, "漢", "x"), (3, "12 !", "x"), (4, "", "x")]
+    assert found(in_a_language(spark, table(spark, rows), "")) == wanted(rows[:2])
