@@ -1,4 +1,4 @@
-"""Jobs over the text tables ``documents``, ``labels`` and ``embeddings``.
+"""Jobs over the text tables ``documents``, ``benchmark``, ``labels`` and ``embeddings``.
 
 Each takes ``(spark, data_dir)``, reads whole tables and returns a row for each
 document, or for each neighbour found. ``tokenizer_dir`` defaults to the folder
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.llm.byte_bpe import encode_and_decode
+from tickwell.llm.centroids import cluster_vectors
+from tickwell.llm.importance import resample
 from tickwell.llm.language import identify_languages, train_language_model
 from tickwell.llm.learned_partitions import approximate_nearest
 from tickwell.llm.mixing import cycled_schedules, plan_mix
@@ -18,6 +20,7 @@ from tickwell.llm.quality import score_quality, train_quality_model
 from tickwell.llm.repeated_passages import remove_repeated_passages
 from tickwell.llm.samples import fold_of
 from tickwell.llm.similar_texts import similar_groups
+from tickwell.llm.spherical_caps import near_vectors
 from tickwell.llm.token_counts import count_tokens
 from tickwell.llm.token_shards import read_token_shards, write_token_shards
 from tickwell.llm.tokenizers import tokenizer_file
@@ -95,3 +98,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE ids of every document, decoded again, as digests."""
     return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth drawn by it."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.9 or more, with the first vector of their group."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 components with its cluster among 8, after 10 rounds."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
