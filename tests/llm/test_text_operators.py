@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwell.llm.byte_bpe import GPT2_PATTERN, encode_and_decode
@@ -25,7 +26,7 @@ from tickwell.llm.similar_texts import similar_groups
 from tickwell.llm.suffix_sort import sort_suffixes
 from tickwell.llm.token_counts import count_tokens
 from tickwell.llm.token_shards import read_token_shards, write_token_shards
-from tickwell.llm.tokenizers import hugging_tokenizer, read_bytes, tokenizer_file
+from tickwell.llm.tokenizers import batch_encoder, hugging_tokenizer, read_bytes, tokenizer_file
 from tickwell.sources.tables import new_workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n int, score string"
@@ -148,6 +149,13 @@ def test_token_shards_give_back_every_document(spark, docs, rows, name):
     assert found == wanted
 
 
+def test_letters_that_end_in_a_mark_stay_with_their_signs():
+    library = hugging_tokenizer(read_bytes(tokenizer_file("word_bpe_49k.json")))
+    texts = ["ALİ, geldi.", "\u0921\u093c, \u095c, \u0915\u095c. ab,", "é, naïve! İ", "coin, coins."]
+    ids, bounds = batch_encoder(library)(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 5000])
 def test_perfect_hash_is_minimal(n):
     keys = np.random.default_rng(n).integers(0, 2**63, n).astype(np.uint64)
@@ -206,7 +214,7 @@ def test_models_learn_and_score_held_out_rows(spark):
     train, held = spark.createDataFrame(rows[:450], SCHEMA), spark.createDataFrame([*rows[450:], (None, None, "en", None, 1, None), (7000, "123 !", "en", None, 1, None)], SCHEMA)
     found = identify_languages(held, train_language_model(train)).collect()
     assert all(r["lang_pred"] == (r["lang"] if any(map(str.isalpha, r["text"] or "")) else "und") and 0 <= r["score"] <= 1 for r in found)
-    scored = score_quality(held, train_quality_model(train, label_col="n")).collect()
+    scored = score_quality(held, train_quality_model(train, train.select("doc_id", "n"), label_col="n")).collect()
     assert len(scored) == 152 and all((r["score"] >= 0.5) == bool(r["n"]) for r in scored if r["text"] and r["doc_id"] != 7000)
 
 
@@ -225,7 +233,7 @@ def all_operators(table) -> dict:
         "bpe": encode_and_decode(table, ranks),
         "mix": plan_mix(table, cycled_schedules(table)),
         "language": identify_languages(table, train_language_model(table)),
-        "quality": score_quality(table, train_quality_model(table, label_col="n")),
+        "quality": score_quality(table, train_quality_model(table, table.select("doc_id", "n"), label_col="n")),
     }
 
 

@@ -128,5 +128,6 @@ def read_token_shards(keys: DataFrame, folder: str, manifest: DataFrame, id_col:
                     yield pa.RecordBatch.from_arrays([wanted.slice(at, 1000), begins, pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
 
     placed = keys.select(F.col(id_col).cast("long").alias("doc_id")).mapInArrow(place, "doc_id long, shard long")
-    placed = placed.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
+    # As many tasks as shards: the keys alone are small, the files behind them are not.
+    placed = placed.repartitionByRange(max(1, len(shards)), "shard", "doc_id").sortWithinPartitions("shard", "doc_id")
     return placed.mapInArrow(look_up, "doc_id long, start long, ids binary")

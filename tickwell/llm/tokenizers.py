@@ -74,10 +74,19 @@ def batch_encoder(tokenizer, words_per_call: int = 50_000) -> Callable[[pa.Array
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     ignores_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(capitals) == capitals.lower()
 
+    def stays_letters(words: pa.Array) -> pa.Array:
+        """Whether the normalised words still have letters only; signs after a combining mark belong to it."""
+        if tokenizer.normalizer is None:
+            return pa.repeat(True, len(words))
+        foreign = pc.invert(pc.string_is_ascii(words))
+        normal = [tokenizer.normalizer.normalize_str(w) for w in words.filter(foreign).to_pylist()]
+        return pc.replace_with_mask(pa.repeat(True, len(words)), foreign, pc.match_substring_regex(pa.array(normal, pa.string()), r"^\p{L}+$"))
+
     def parts(codes: np.ndarray, bounds: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, int]:
         """Parts signs from the letters before them, so there are fewer distinct words; those of letters come first."""
         plain = pc.match_substring_regex(vocabulary, r"^\p{L}+[.,;:!?]*$")
         letters = pc.utf8_rtrim(vocabulary, ".,;:!?")
+        plain = pc.and_(plain, stays_letters(letters))
         heads = pc.if_else(plain, pc.ascii_lower(letters) if ignores_case else letters, vocabulary)
         tails = pc.if_else(plain, pc.replace_substring_regex(vocabulary, r"^\p{L}+", ""), "")
         encoded = pa.concat_arrays([heads, tails]).dictionary_encode()
