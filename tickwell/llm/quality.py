@@ -62,7 +62,8 @@ def _scores(texts: pa.Array, model: QualityModel, scale: float) -> np.ndarray:
 
 
 def train_quality_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     text_col: str = "text",
     label_col: str = "quality",
     id_col: str = "doc_id",
@@ -76,17 +77,21 @@ def train_quality_model(
     l2: float = 0.5,
     scale: float = 10.0,
 ) -> QualityModel:
-    """Learns 0/1 labels from whole texts of a bounded sample of rows.
-
-    About ``per_label`` rows of either label are used, weighted so that both
-    count as often as in all rows. In each epoch, ``shards`` tasks update the
-    same state over their rows, and the states are averaged. Rows whose label
-    is not 0 or 1 teach nothing; with no rows, every text scores 0.5.
+    """Learns the 0/1 labels of documents from whole texts of a bounded sample.
+
+    ``labels`` names documents by ``id_col``. The sample is picked there, so
+    that only its texts are fetched: about ``per_label`` rows of either label,
+    weighted so that both count as often as in all rows. In each epoch,
+    ``shards`` tasks update the same state over their rows, and the states are
+    averaged. Rows whose label is not 0 or 1 teach nothing; with no rows, every
+    text scores 0.5.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    spark = docs.sparkSession
+    rows = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    sample = bounded_sample(rows, "label", per_label, 2).select("text", "label", F.xxhash64("doc_id").alias("at"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    picked = F.broadcast(bounded_sample(rows, "label", per_label, 2))  # about twice per_label ids
+    sample = texts.join(picked, "doc_id").select("text", "label", F.xxhash64("doc_id").alias("at"))
     path = new_workspace(spark, "quality-sample")
     sample = overwrite_table(sample.withColumn("shard", F.pmod("at", F.lit(shards))), path)
     weight = {k: max(1.0, n / per_label) for k, n in totals.items()}

@@ -44,7 +44,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four of five folds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(fold_of() != 0).select("doc_id", "quality")
-    model = train_quality_model(docs.join(labels, "doc_id"))
+    model = train_quality_model(docs, labels)
     scored = score_quality(docs, model)
     return scored.select("doc_id", (fold_of() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
