@@ -28,7 +28,7 @@ from tickwell.sources.tables import new_workspace, overwrite_table
 _PASSED = 3
 _CODEWORDS = 1500
 #: Unrelated vectors that pass one filter on average, whatever the size of the table.
-_STRANGERS = 1
+_STRANGERS = 0.5
 _LEAST_COMPONENTS = 16
 _PLANES = 128
 _ROWS = 1024
@@ -177,14 +177,19 @@ def _caps(nodes: DataFrame, cosine: float, recall: float) -> DataFrame:
     return nodes.select("node", "x").mapInArrow(describe, "node long, cap long")
 
 
+def _shared(caps: DataFrame) -> DataFrame:
+    """The filters that two nodes or more pass, with their number ``n`` and a ``centre`` picked among them by a hash."""
+    shared = caps.groupBy("cap").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("centre"))
+    return caps.join(shared.where("n > 1"), "cap")
+
+
 def _in_balls(nodes: DataFrame, caps: DataFrame, limit: float) -> DataFrame:
     """Every node with the centre of its ``ball`` and the angle ``away`` from it, half the limit at most.
 
-    A node looks for its ball in the fullest of its filters, where the centre is
-    picked by a hash. Found too far from it, it has a ball of its own.
+    A node looks for its ball in the fullest of its filters. Found too far from
+    the centre there, it has a ball of its own.
     """
-    shared = caps.groupBy("cap").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("centre")).where("n > 1")
-    homes = caps.join(shared, "cap").groupBy("node").agg(F.max_by("centre", F.struct("n", "cap")).alias("ball")).where("node <> ball")
+    homes = caps.groupBy("node").agg(F.max_by("centre", F.struct("n", "cap")).alias("ball")).where("node <> ball")
     sketches = nodes.select("node", "s0", "s1")
     near = homes.join(sketches, "node").join(sketches.toDF("ball", "t0", "t1"), "ball").where(_may_be_within(F.lit(limit / 2))).select("node", "ball")
     vectors = nodes.select("node", "x")
@@ -231,7 +236,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, recall: float = 0.99, id
     # Equal vectors are one node, with as many rows as there are.
     equal = rows.where("h0 is not null").groupBy("h0", "h1").agg(F.min("vec_id").alias("least"), F.count("*").alias("rows"), F.first("x").alias("x"))
     nodes = overwrite_table(_sketched(equal.withColumn("node", F.monotonically_increasing_id())), f"{folder}/nodes")
-    caps = overwrite_table(_caps(nodes, cosine, recall), f"{folder}/caps")
+    caps = overwrite_table(_shared(overwrite_table(_caps(nodes, cosine, recall), f"{folder}/caps")), f"{folder}/shared-caps")
     placed = overwrite_table(_in_balls(nodes, caps, limit), f"{folder}/placed")
     pairs = overwrite_table(_ball_pairs(nodes, caps, placed, limit), f"{folder}/pairs")
 
