@@ -92,6 +92,9 @@ def test_coin_lists(spark):
         "('a', 'b')": None,
         "['a',]": None,
         "[a, b]": None,
+        "['a',\n'b']": None,
+        "['a']\n": None,
+        "['a'\t]": None,
         "": None,
     }
     df = spark.createDataFrame([(k,) for k in lists], "s string")

@@ -11,6 +11,9 @@ BODIES = {
     '{"prices":[[1,2],[3]]}': ("short_pair", None),
     '{"prices":[[1,2],7]}': ("short_pair", None),
     '{"prices":[[1,2]]} and more': ("no_prices", None),
+    '{"prices":[[1,2]]} {"x":1}': ("no_prices", None),
+    '{"prices":[[1,2]]} junk }': ("no_prices", None),
+    '{"prices":[[1,2]]},{"x":1}': ("no_prices", None),
     '{"prices":[[1,NaN]]}': ("no_prices", None),
     '{"other":1}': ("no_prices", None),
 }
@@ -25,3 +28,9 @@ def test_only_text_ids_enter_the_catalog(spark):
     body = '[{"id":"a","name":"A"},{"id":5,"name":"B"},{"id":{"x":1}},{"id":null},{"name":"C"}]'
     pages = spark.sql("SELECT 1L AS snapshot_id, 1 AS page, current_timestamp() AS fetched_at, 200 AS status").selectExpr("*", f"'{body}' AS body")
     assert [tuple(r) for r in catalog_entries(pages).collect()] == [(1, "a", None, "A")]
+
+
+def test_pages_that_are_no_array_of_objects_add_nothing(spark):
+    bodies = ['[{"id":"a"}] junk', '[{"id":"b"}] [{"id":"c"}]', '[{"id":"d"},null]', '[{"id":"e"},5]', '{"id":"f"}', "[]", ' [{"id":"g"}]\n']
+    pages = spark.createDataFrame([(1, n, 200, b) for n, b in enumerate(bodies)], "snapshot_id long, page int, status int, body string").selectExpr("*", "current_timestamp() AS fetched_at")
+    assert [r["id"] for r in catalog_entries(pages).collect()] == ["g"]

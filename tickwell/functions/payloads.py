@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # View of one series of a body. Elements are read as text, so that one that is no
 # number leaves the shape of the others to be judged.
-SERIES_SCHEMA = "{member} array<array<string>>"
+SERIES_SCHEMA = "array<struct<{member}: array<array<string>>>>"
 # Untyped view used only to tell "no prices member" from "bad elements".
-RAW_PRICE_BODY_SCHEMA = "prices array<string>"
+RAW_PRICE_BODY_SCHEMA = "array<struct<prices: array<string>>>"
 STRICT_JSON = {"allowNonNumericNumbers": "false"}
 
 REASON_STATUS = "status"
@@ -23,9 +23,14 @@ REASON_NO_PRICES = "no_prices"
 REASON_SHORT_PAIR = "short_pair"
 
 
-def _ending_as_object(body: Column) -> Column:
-    """The body if its last sign but white space closes an object, else null."""
-    return F.when(body.rlike(r"\}\s*\z"), body)
+def only_value(body: Column, schema: str, last: str) -> Column:
+    """The body read by an array schema of one element, or null if more than one JSON value stands in it.
+
+    In brackets, anything that follows a value makes it a longer array or none.
+    ``last`` is the sign that must end the value.
+    """
+    values = F.from_json(F.when(body.rlike(rf"\{last}\s*\z"), F.concat(F.lit("["), body, F.lit("]"))), schema, STRICT_JSON)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def series_pairs(body: Column, member: str = "prices") -> Column:
@@ -34,7 +39,7 @@ def series_pairs(body: Column, member: str = "prices") -> Column:
     Elements that are no finite number become null. Nothing but white space may
     follow the object.
     """
-    pairs = F.from_json(_ending_as_object(body), SERIES_SCHEMA.format(member=member), STRICT_JSON).getField(member)
+    pairs = only_value(body, SERIES_SCHEMA.format(member=member), "}").getField(member)
     number = lambda x: F.when(x.rlike("^-?[0-9]"), x.try_cast("double"))
     return F.transform(pairs, lambda pair: F.transform(pair, number))
 
@@ -55,7 +60,7 @@ def with_payload_verdict(payloads: DataFrame, body: str = "body", status: str =
     parsed = payloads.withColumn(
         "_pairs", F.when(F.col(status) == 200, series_pairs(F.col(body)))
     )
-    raw_prices = F.from_json(_ending_as_object(F.col(body)), RAW_PRICE_BODY_SCHEMA, STRICT_JSON).getField("prices")
+    raw_prices = only_value(F.col(body), RAW_PRICE_BODY_SCHEMA, "}").getField("prices")
     reason = (
         F.when(F.col(status).isNull() | (F.col(status) != 200), F.lit(REASON_STATUS))
         .when(F.col("_pairs").isNotNull(), F.when(has_short_pair(F.col("_pairs")), F.lit(REASON_SHORT_PAIR)))
