@@ -34,6 +34,7 @@ JOBS = [
     loads.multi_coin_history_load, loads.bronze_append_load, loads.warehouse_merge_day_key,
     loads.warehouse_merge_tick_key, loads.replay_hourly_runs, loads.replay_hourly_runs_day_key,
     loads.day_key_lost_ticks, loads.merge_preview, incremental.silver_incremental_refresh,
+    incremental.silver_refresh_window, incremental.silver_publish_changes,
     streams.stream_ingest, streams.stream_late_drops, streams.stream_daily_close, streams.stream_tick_counts_hourly,
     streams.stream_payload_ingest, streams.stream_merge_day_key, streams.stream_merge_tick_key,
 ]

@@ -1,19 +1,22 @@
-"""Keeping silver current: one late tick rewrites only the days it can change."""
+"""Keeping silver current: only days that can change are written, and a failed refresh can be repeated."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
+import pytest
+
+from tickwell.plans import incremental
 from tickwell.plans.averages import SILVER_COLUMNS, silver
-from tickwell.plans.incremental import STORED_SCHEMA, build_silver, refresh_silver
+from tickwell.plans.incremental import built_silver, refresh_silver, refresh_window, silver_publish_changes
 from tickwell.plans.loads import BRONZE_SCHEMA
-from tickwell.sources.tables import read_path
+from tickwell.sources.versions import VersionedTable
 
 from .compare import same_rows, spark_rows
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+DAY_MS = 86_400_000
 
 
 def _landed(coin, hours, price, landed_day):
@@ -21,22 +24,70 @@ def _landed(coin, hours, price, landed_day):
     return (coin, int(at.timestamp() * 1000), at.date(), price, 1, START + dt.timedelta(days=landed_day))
 
 
-def test_a_late_tick_rewrites_its_day_and_those_of_the_next_twenty_ticks(spark):
-    # Ticks made up for the test: four a day and coin over 30 days.
-    old = [_landed(coin, 6 * i, float(i % 7), 31) for coin in ("a", "b") for i in range(120)]
-    late = [_landed("a", 6 * 40 + 1, 50.0, 32)]
-    root = tempfile.mkdtemp(prefix="silver-")
-    path, index = os.path.join(root, "silver"), os.path.join(root, "index")
-    build_silver(spark.createDataFrame(old, BRONZE_SCHEMA), path, index)
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("date=")}
-
-    for attempt in range(2):  # applying a batch again changes nothing
-        before = files()
-        refresh_silver(spark, spark.createDataFrame(late, BRONZE_SCHEMA), path, index, os.path.join(root, f"scratch{attempt}"))
-        changed = sorted(d for d, names in files().items() if before.get(d) != names)
-        assert changed == ([] if attempt else [f"date=2024-01-{day}" for day in range(11, 17)])
-        got = spark_rows(read_path(spark, path, STORED_SCHEMA).select(*SILVER_COLUMNS))
-        ok, msg = same_rows(got, spark_rows(silver(spark.createDataFrame(old + late, BRONZE_SCHEMA))))
-        assert ok, msg
+# Ticks made up for the tests: four a day and coin over 30 days.
+OLD = [_landed(coin, 6 * i, float(i % 7), 31) for coin in ("a", "b") for i in range(120)]
+LATE = [_landed("a", 6 * 40 + 1, 50.0, 32), _landed("c", 5, 1.0, 32)]
+
+
+def _equals_full_build(spark, table, rows):
+    ok, msg = same_rows(spark_rows(table.read().select(*SILVER_COLUMNS)), spark_rows(silver(spark.createDataFrame(rows, BRONZE_SCHEMA))))
+    assert ok, msg
+
+
+@pytest.fixture
+def table(spark) -> VersionedTable:
+    return built_silver(spark, tempfile.mkdtemp(prefix="silver-"), spark.createDataFrame(OLD, BRONZE_SCHEMA))
+
+
+def test_a_late_tick_rewrites_its_day_and_those_of_the_next_twenty_ticks(spark, table):
+    batch = spark.createDataFrame(LATE, BRONZE_SCHEMA)
+    assert refresh_silver(table, batch) == 2
+    assert [d.day for d in table.changed_days(1, 2)] == [1, *range(11, 17)]
+    _equals_full_build(spark, table, OLD + LATE)
+    assert refresh_silver(table, batch) == 2  # applied again, it changes nothing
+    ok, msg = same_rows(spark_rows(table.read(1).select(*SILVER_COLUMNS)), spark_rows(silver(spark.createDataFrame(OLD, BRONZE_SCHEMA))))
+    assert ok, msg
+
+
+@pytest.mark.parametrize("step", ["rows", "list"])
+def test_a_refresh_that_fails_can_be_repeated(spark, table, monkeypatch, step):
+    batch, publish = spark.createDataFrame(LATE, BRONZE_SCHEMA), VersionedTable.publish
+
+    def failing(self, rows):
+        if step == "rows":  # some dates are written, then the job dies
+            rows.where("date < '2024-01-13'").write.partitionBy("date").parquet(f"{self.root}/data/part=lost")
+        else:  # all rows are written, and the list has begun
+            spark.createDataFrame([(dt.date(2024, 1, 1), "lost")], "date date, part string").write.option(
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+            ).parquet(f"{self.root}/versions/2")
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(VersionedTable, "publish", failing)
+    with pytest.raises(RuntimeError, match="lost"):
+        refresh_silver(table, batch)
+    monkeypatch.setattr(VersionedTable, "publish", publish)
+    assert table.newest() == 1
+    _equals_full_build(spark, table, OLD)
+    refresh_silver(table, batch)
+    _equals_full_build(spark, table, OLD + LATE)
+
+
+@pytest.mark.parametrize(("first", "last"), [(10, 12), (0, 1), (29, 40), (50, 60)])
+def test_a_backfilled_range_gives_the_full_build(spark, table, first, last):
+    lo, hi = (int(START.timestamp() * 1000) + d * DAY_MS for d in (first, last))
+    added = [r for r in [_landed("a", 24 * first + 7, 9.5, 40), _landed("a", 24 * first + 6, 3.0, 40), _landed("d", 24 * first + 1, 2.0, 40)] if lo <= r[1] < hi]
+    bronze = spark.createDataFrame(OLD + added, BRONZE_SCHEMA)
+    rows = spark_rows(refresh_window(table, bronze, lo, hi).select(*SILVER_COLUMNS))
+    _equals_full_build(spark, table, OLD + added)
+    full = spark_rows(silver(bronze))
+    coins = {r[0] for r in full if lo <= r[1] < hi}
+    wanted = [r for r in full if lo <= r[1] < hi] + [r for c in coins for r in sorted(x for x in full if x[0] == c and x[1] >= hi)[:20]]
+    ok, msg = same_rows(rows, wanted)
+    assert ok, msg
+
+
+def test_publishing_a_batch_again_reports_nothing(spark, tiny_dir):
+    root = tempfile.mkdtemp(prefix="publish-")
+    assert silver_publish_changes(spark, tiny_dir, workspace=root).count() > 0
+    assert silver_publish_changes(spark, tiny_dir, workspace=root).count() == 0
+    assert incremental.stored_silver(spark, root).newest() == 2

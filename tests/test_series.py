@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwell.operators.averages import with_moving_averages
 from tickwell.operators.series import previous_non_null, trailing_window
-from tickwell.operators.signals import tick_signals
+from tickwell.operators.signals import crossovers, side, tick_signals
 
 from .compare import same_rows
 
@@ -206,3 +206,22 @@ def test_previous_non_null_property(spark):
         assert ok, msg
 
     check()
+
+
+@pytest.mark.parametrize("target", [1, 3, 25, 60, 10_000])
+def test_crossovers_in_one_pass_match_plain_windows(spark, target):
+    # Prices made up for the test, with flat stretches (no side) and nulls at the edges of buckets.
+    rng = random.Random(target)
+    rows = []
+    for coin, n in (("a", 400), ("b", 90), ("c", 3)):
+        flat = set(range(100, 160)) | set(range(230, 235))
+        rows += [(coin, 1000 * i + rng.randrange(900), 5.0 if i in flat else None if rng.random() < 0.1 else float(rng.randrange(1, 9))) for i in range(n)]
+    df = spark.createDataFrame(rows, "coin_id string, ts_ms long, price double")
+    w = Window.partitionBy("coin_id").orderBy("ts_ms")
+    averaged = df.select("*", F.avg("price").over(w.rowsBetween(-5, 0)).alias("moving_avg_5"), F.avg("price").over(w.rowsBetween(-20, 0)).alias("moving_avg_20"))
+    sided = averaged.withColumn("_s", side(F.col("moving_avg_5"), F.col("moving_avg_20")))
+    plain = sided.withColumn("_p", F.last("_s", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))).where("_s <> _p")
+    wanted = plain.select("coin_id", "ts_ms", "price", "moving_avg_5", "moving_avg_20", F.when(F.col("_s") == 1, "BUY").otherwise("SELL"))
+    got = crossovers(df, target_rows=target).select("coin_id", "ts_ms", "price", "moving_avg_5", "moving_avg_20", "signal")
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in wanted.collect()])
+    assert ok and wanted.count() > 20, msg

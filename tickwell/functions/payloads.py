@@ -29,8 +29,10 @@ def only_value(body: Column, schema: str, last: str) -> Column:
     In brackets, anything that follows a value makes it a longer array or none.
     ``last`` is the sign that must end the value.
     """
-    values = F.from_json(F.when(body.rlike(rf"\{last}\s*\z"), F.concat(F.lit("["), body, F.lit("]"))), schema, STRICT_JSON)
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    ends = F.rtrim(body, F.lit(" \t\r\n")).endswith(last)
+    values = F.from_json(F.when(ends, F.concat(F.lit("["), body, F.lit("]"))), schema, STRICT_JSON)
+    single = F.filter(F.array(values), lambda found: F.size(found) == 1)  # names the parsed body once, so it is parsed once
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def series_pairs(body: Column, member: str = "prices") -> Column:

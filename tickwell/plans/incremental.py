@@ -1,18 +1,15 @@
-"""Keeping silver current after each landed batch without recomputing all of bronze.
-
-The stored silver table is partitioned by UTC ``date`` and keeps, beside the
-published columns, ``_landed_at``: the latest landing time among the tick's
-deliveries. The current price of a tick is the largest price among its
-latest deliveries, i.e. the maximum of ``(landed_at, price)`` over them, so a
-new batch merges with the stored tick by taking the larger pair.
-
-A refresh then averages, for each coin the batch touches, the days from its
-earliest touched day onward, with the 20 stored rows before that day as
-context (found through a small index of the days each coin has). It rewrites
-only the date partitions that hold a changed tick or one of the 20 ticks after
-it, which are all the rows that can differ, so the result equals a full
-recompute. The index is kept in versions: a refresh that fails leaves the last
-complete one in place and can be repeated.
+"""Keeping silver current after each landed batch or backfill without recomputing all of bronze.
+
+The stored silver table is a :class:`VersionedTable`, partitioned by UTC date.
+Beside the published columns it keeps ``_landed_at``, the latest landing time
+among the tick's deliveries. The current price of a tick is the largest price
+among its latest deliveries, i.e. the maximum of ``(landed_at, price)`` over
+them, so a new batch merges with the stored tick by taking the larger pair.
+
+A refresh averages only ticks that can differ: those that changed and the 20
+after each. It puts them into the stored table as a new version, in which only
+their days are written again. A refresh that fails leaves the version before in
+place and can be repeated.
 """
 
 from __future__ import annotations
@@ -21,27 +18,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import utc_date_of_millis
+from ..functions.dates import millis_of_date_text, utc_date_of_millis
 from ..operators.averages import LONG_PRECEDING, with_moving_averages
 from ..operators.ticks import current_ticks_by_series
-from ..sources.tables import append_table, new_workspace, overwrite_table, path_exists, read_path, read_table
-from ..streaming.sinks import write_batch
-from .averages import SILVER_COLUMNS
-from .loads import BRONZE_SCHEMA, GOOD_PAIRS_SQL, new_bronze_rows
+from ..sources.tables import new_workspace, overwrite_table, read_table, stored_once
+from ..sources.versions import VersionedTable, differing
+from .averages import SILVER_COLUMNS, SILVER_SQL
+from .loads import GOOD_PAIRS_SQL, TICK_SCHEMA, new_bronze_rows
 
-STORED_COLUMNS = SILVER_COLUMNS + ["_landed_at"]
 STORED_SCHEMA = T.StructType(
     [
-        T.StructField("coin_id", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("price", T.DoubleType()),
+        *TICK_SCHEMA.fields,
         T.StructField("moving_avg_5", T.DoubleType()),
         T.StructField("moving_avg_20", T.DoubleType()),
         T.StructField("_landed_at", T.TimestampType()),
     ]
 )
-INDEX_SCHEMA = T.StructType([STORED_SCHEMA["coin_id"], STORED_SCHEMA["date"]])
+TICK = ["coin_id", "ts_ms"]
+STORED_TICK = ["coin_id", "ts_ms", "date", "price", "_landed_at"]
 
 
 def current_with_landing(deliveries: DataFrame) -> DataFrame:
@@ -55,96 +49,96 @@ def current_with_landing(deliveries: DataFrame) -> DataFrame:
     ).withColumn("date", utc_date_of_millis(F.col("ts_ms")))
 
 
-def build_silver(bronze: DataFrame, path: str, index_path: str) -> None:
-    """Full build: the stored silver table and its per-coin-day row index."""
-    averaged = with_moving_averages(current_ticks_by_series(bronze, keep_landing=True))
-    # Range-partitioning by (date, coin) before the partitioned write keeps each
-    # task to a few dates, so the table gets few files per date.
-    stored = averaged.select(*STORED_COLUMNS).repartitionByRange("date", "coin_id")
-    stored.write.mode("overwrite").partitionBy("date").parquet(path)
-    write_batch(read_path(bronze.sparkSession, path, STORED_SCHEMA).select("coin_id", "date").distinct(), index_path, 0)
-
-
-def newest_version(spark: SparkSession, index_path: str) -> int:
-    """The number of the last complete version of the day index."""
-    version = 0
-    while path_exists(spark, f"{index_path}/batch_id={version + 1}/_SUCCESS"):
-        version += 1
-    return version
-
-
-def refresh_silver(spark: SparkSession, batch: DataFrame, path: str, index_path: str, scratch: str) -> None:
-    """Applies one landed batch (bronze-shaped rows) to the stored silver table."""
-    silver = read_path(spark, path, STORED_SCHEMA)
-    version = newest_version(spark, index_path)
-    index = read_path(spark, f"{index_path}/batch_id={version}", INDEX_SCHEMA)
-    batch_ticks = current_with_landing(batch)
-    # Earliest touched day per coin; everything of that coin from there on is recomputed.
-    starts = batch_ticks.groupBy("coin_id").agg(F.min("date").alias("_start"))
-    # Context: the last LONG_PRECEDING non-empty stored days before the start
-    # hold at least LONG_PRECEDING rows whenever that many exist.
-    before = index.join(starts, on="coin_id").where(F.col("date") < F.col("_start"))
-    recent = Window.partitionBy("coin_id").orderBy(F.col("date").desc())
-    context_days = before.withColumn("_k", F.row_number().over(recent)).where(F.col("_k") <= LONG_PRECEDING)
-    region_days = (
-        index.select("coin_id", "date")
-        .unionByName(batch_ticks.select("coin_id", "date"))
-        .join(starts, on="coin_id")
-        .where(F.col("date") >= F.col("_start"))
-        .select("coin_id", "date")
-        .distinct()
-    )
-    needed = region_days.unionByName(context_days.select("coin_id", "date")).distinct()
-    first_needed = needed.agg(F.min("date")).scalar()
-    stored = silver.where(F.col("date") >= first_needed).join(needed, on=["coin_id", "date"], how="left_semi")
-    ticks = ["coin_id", "ts_ms", "date", "price", "_landed_at"]
-    best = F.max(F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p")))
-    known = F.max(F.when(F.col("_known"), F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p"))))
+def stored_silver(spark: SparkSession, root: str) -> VersionedTable:
+    """The silver table kept under ``root``."""
+    return VersionedTable(spark, f"{root}/silver", STORED_SCHEMA)
+
+
+def built_silver(spark: SparkSession, root: str, bronze: DataFrame) -> VersionedTable:
+    """The silver table kept under ``root``, computed from all of ``bronze`` if there is none yet."""
+    silver = stored_silver(spark, root)
+    if not silver.newest():
+        silver.publish(with_moving_averages(current_ticks_by_series(bronze, keep_landing=True)))
+    return silver
+
+
+def _around(silver: VersionedTable, spans: DataFrame, after: bool) -> DataFrame:
+    """Stored ticks of each coin of ``spans`` from ``_from`` until before ``_to``, with the 20 before it.
+
+    With ``after``, also the 20 from ``_to`` on. The days that hold them are
+    found by counting the coin's stored ticks per day, which reads two columns.
+    """
+    per_day = silver.read().groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("_n")).join(spans, on="coin_id")
+    first, last = (utc_date_of_millis(F.col(c)) for c in ("_from", "_to"))
+    backward = Window.partitionBy("coin_id").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    forward = Window.partitionBy("coin_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    near = {
+        "_older": F.coalesce(F.sum(F.when(F.col("date") < first, F.col("_n"))).over(backward), F.lit(0)),
+        "_newer": F.coalesce(F.sum(F.when(F.col("date") > last, F.col("_n"))).over(forward), F.lit(0)),
+    }
+    enough = ((F.col("date") >= first) | (F.col("_older") < LONG_PRECEDING)) & ((F.col("date") <= last) | (F.col("_newer") < LONG_PRECEDING if after else F.lit(False)))
+    needed = stored_once(per_day.withColumns(near).where(enough).select("coin_id", "date", "_from", "_to"), "silver_days")
+    days = [row["date"] for row in needed.select("date").distinct().collect()]
+    return silver.read(days=days).select(*STORED_TICK).join(needed, on=["coin_id", "date"])
+
+
+def refresh_silver(silver: VersionedTable, batch: DataFrame) -> int:
+    """Applies one landed batch (bronze-shaped rows) to the stored silver table; returns its version.
+
+    A batch that changes nothing, such as one applied before, makes no version.
+    """
+    ticks = stored_once(current_with_landing(batch), "batch_ticks")
+    # Everything of a coin from its earliest tick in the batch on may have to be averaged again.
+    spans = ticks.groupBy("coin_id").agg(F.min("ts_ms").alias("_from"), F.lit(253402300799999).alias("_to"))
+    pair = F.struct(F.col("_landed_at").alias("l"), F.col("price").alias("p"))
     merged = (
-        stored.select(*ticks, F.lit(True).alias("_known"))
-        .unionByName(batch_ticks.select(*ticks, F.lit(False).alias("_known")))
+        _around(silver, spans, after=False)
+        .select(*STORED_TICK, F.lit(True).alias("_known"))
+        .unionByName(ticks.select(*STORED_TICK, F.lit(False).alias("_known")))
         .groupBy("coin_id", "ts_ms", "date")
-        .agg(best.alias("_b"), (~known.eqNullSafe(best)).alias("_changed"))
+        .agg(F.max(pair).alias("_b"), (~F.max(F.when(F.col("_known"), pair)).eqNullSafe(F.max(pair))).alias("_changed"))
         .select("coin_id", "ts_ms", "date", F.col("_b.p").alias("price"), F.col("_b.l").alias("_landed_at"), "_changed")
     )
-    # Written once: the window below sizes its buckets from it and then reads it again.
-    merged = overwrite_table(merged, f"{scratch}/recompute_input")
     reached = lambda w: F.max("_changed").over(w.rowsBetween(-LONG_PRECEDING, Window.currentRow))
-    recomputed = with_moving_averages(merged, more={"_stale": reached})
-    stale_days = overwrite_table(recomputed.where("_stale").select("coin_id", "date").distinct(), f"{scratch}/stale_days")
-    # Rewritten partitions: every date with a stale row, other coins kept as stored.
-    kept = (
-        silver.where(F.col("date") >= first_needed)
-        .join(stale_days.select("date").distinct(), on="date", how="left_semi")
-        .join(stale_days, on=["coin_id", "date"], how="left_anti")
-    )
-    fresh = recomputed.join(stale_days, on=["coin_id", "date"], how="left_semi")
-    staged = f"{scratch}/silver_partitions"
-    kept.select(*STORED_COLUMNS).unionByName(fresh.select(*STORED_COLUMNS)).write.mode("overwrite").partitionBy(
-        "date"
-    ).parquet(staged)
-    rewritten = read_path(spark, staged, STORED_SCHEMA)
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    write_batch(index.unionByName(stale_days).distinct(), index_path, version + 1)
+    stale = with_moving_averages(stored_once(merged, "merged_ticks"), more={"_stale": reached}).where("_stale")
+    return silver.put(stored_once(stale.select(*STORED_SCHEMA.names), "stale_rows"), TICK)
+
+
+def refresh_window(silver: VersionedTable, bronze: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
+    """Recomputes the stored rows that ticks in ``[from_ms, to_ms)`` can have changed, and puts them in.
+
+    These are, of every coin with a tick in the range, the ticks there and the
+    20 after it. Prices in the range come from ``bronze``, those around it from
+    the stored table, so only the range is read from ``bronze``.
+    """
+    inside = lambda column: (F.col(column) >= from_ms) & (F.col(column) < to_ms)
+    ticks = stored_once(current_with_landing(bronze.where(inside("ts_ms"))), "window_ticks")
+    spans = ticks.select("coin_id").distinct().withColumns({"_from": F.lit(from_ms), "_to": F.lit(to_ms)})
+    around = _around(silver, spans, after=True).where(~inside("ts_ms")).select(*STORED_TICK)
+    averaged = with_moving_averages(stored_once(ticks.select(*STORED_TICK).unionByName(around), "window_and_context"))
+    later = F.row_number().over(Window.partitionBy("coin_id").orderBy("ts_ms"))
+    following = averaged.where(F.col("ts_ms") >= to_ms).withColumn("_k", later).where(F.col("_k") <= LONG_PRECEDING)
+    rows = averaged.where(inside("ts_ms")).select(*STORED_SCHEMA.names).unionByName(following.select(*STORED_SCHEMA.names))
+    rows = stored_once(rows, "window_rows")
+    silver.put(rows, TICK)
+    return rows
+
+
+def _landed_batch(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The stored responses' ticks, landed at their fetch time and written beside bronze."""
+    return overwrite_table(new_bronze_rows(read_table(spark, data_dir, "price_payloads")), f"{root}/bronze_appended")
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Appends the stored responses' ticks to bronze and brings silver up to date incrementally.
+    """Lands the stored responses' ticks and brings silver up to date with them.
 
-    Silver is first built from bronze; the new batch (every pair of every
-    good response, landed at its fetch time) is appended to bronze, and the
-    silver table is then refreshed in place, rewriting only affected days.
+    Silver is built from bronze only where ``workspace`` holds none yet. The new
+    batch is every pair of every good response, landed at its fetch time.
     """
     root = workspace or new_workspace(spark, "silver_incremental")
-    bronze = read_table(spark, data_dir, "bronze_ticks")
-    silver_path, index_path = f"{root}/silver", f"{root}/silver_index"
-    build_silver(bronze, silver_path, index_path)
-    batch = new_bronze_rows(read_table(spark, data_dir, "price_payloads"))
-    appended = f"{root}/bronze_appended"
-    append_table(batch, appended)
-    batch_rows = read_path(spark, appended, BRONZE_SCHEMA)
-    refresh_silver(spark, batch_rows, silver_path, index_path, f"{root}/scratch")
-    return read_path(spark, silver_path, STORED_SCHEMA).select(*SILVER_COLUMNS)
+    silver = built_silver(spark, root, read_table(spark, data_dir, "bronze_ticks"))
+    refresh_silver(silver, _landed_batch(spark, data_dir, root))
+    return silver.read().select(*SILVER_COLUMNS)
 
 
 SILVER_INCREMENTAL_REFRESH_SQL = f"""
@@ -162,3 +156,67 @@ SELECT coin_id, ts_ms, date, price,
        avg(price) OVER (PARTITION BY coin_id ORDER BY ts_ms ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS moving_avg_20
 FROM cur
 """
+
+
+def silver_refresh_window(
+    spark: SparkSession, data_dir: str, start: str = "2024-06-03", end: str = "2024-06-17", workspace: str | None = None
+) -> DataFrame:
+    """After a backfill of ``[start, end)``, recomputes the silver rows that it can have changed, and returns them.
+
+    They are put into the silver table of ``workspace``, which is built from
+    bronze only where there is none yet.
+    """
+    bronze = read_table(spark, data_dir, "bronze_ticks")
+    silver = built_silver(spark, workspace or new_workspace(spark, "silver_window"), bronze)
+    return refresh_window(silver, bronze, millis_of_date_text(start), millis_of_date_text(end)).select(*SILVER_COLUMNS)
+
+
+SILVER_REFRESH_WINDOW_SQL = f"""
+WITH silver AS ({SILVER_SQL}),
+later AS (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY ts_ms) AS k FROM silver WHERE ts_ms >= 1718582400000)
+SELECT * FROM silver WHERE ts_ms >= 1717372800000 AND ts_ms < 1718582400000
+UNION ALL
+SELECT * EXCLUDE (k) FROM later
+WHERE k <= 20 AND coin_id IN (SELECT coin_id FROM silver WHERE ts_ms >= 1717372800000 AND ts_ms < 1718582400000)
+"""
+
+
+def changes_between(silver: VersionedTable, old: int, new: int) -> DataFrame:
+    """Rows that a version added to an earlier one or changed in it, with old and new values.
+
+    Only days written between the two versions are read.
+    """
+    days, values = silver.changed_days(old, new), ["price", "moving_avg_5", "moving_avg_20"]
+    named = lambda version, prefix: silver.read(version, days).select(*TICK, *[F.col(v).alias(f"{prefix}_{v}") for v in values])
+    both = named(new, "new").join(named(old, "old").withColumn("_known", F.lit(True)), on=TICK, how="left")
+    changed = differing("old_price", "new_price") | differing("old_moving_avg_5", "new_moving_avg_5") | differing("old_moving_avg_20", "new_moving_avg_20")
+    change = F.when(F.col("_known").isNull(), "added").when(changed, "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(*TICK, "change", *[f"{p}_{v}" for v in values for p in ("old", "new")])
+
+
+def silver_publish_changes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Publishes silver with the stored responses' ticks as a new version and reports every row it adds or changes.
+
+    Readers keep the version before until the new one is complete. Publishing
+    the same batch again reports nothing.
+    """
+    root = workspace or new_workspace(spark, "silver_publish")
+    silver = built_silver(spark, root, read_table(spark, data_dir, "bronze_ticks"))
+    old = silver.newest()
+    new = refresh_silver(silver, _landed_batch(spark, data_dir, root))
+    return overwrite_table(changes_between(silver, old, new), f"{root}/changes/{old}-{new}")
+
+
+_DIFFERS_SQL = " OR ".join(
+    f"(o.{c} IS NULL) <> (n.{c} IS NULL) OR abs(o.{c} - n.{c}) > 1e-9 * greatest(abs(o.{c}), abs(n.{c}))"
+    for c in ("price", "moving_avg_5", "moving_avg_20")
+)
+
+SILVER_PUBLISH_CHANGES_SQL = f"""
+WITH o AS ({SILVER_SQL}), n AS ({SILVER_INCREMENTAL_REFRESH_SQL})
+SELECT n.coin_id, n.ts_ms, CASE WHEN o.coin_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.price AS old_price, n.price AS new_price, o.moving_avg_5 AS old_moving_avg_5, n.moving_avg_5 AS new_moving_avg_5,
+       o.moving_avg_20 AS old_moving_avg_20, n.moving_avg_20 AS new_moving_avg_20
+FROM n LEFT JOIN o ON o.coin_id = n.coin_id AND o.ts_ms = n.ts_ms
+WHERE o.coin_id IS NULL OR {_DIFFERS_SQL}
+"""
