@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tickwell.plans import averages, catalog, checks, history, incremental, loads, reports, runs, streams, trading
+from tickwell.plans import averages, catalog, checks, history, incremental, loads, reports, rollups, runs, streams, trading
 
 from .conftest import data_root
 
@@ -35,6 +35,7 @@ JOBS = [
     loads.warehouse_merge_tick_key, loads.replay_hourly_runs, loads.replay_hourly_runs_day_key,
     loads.day_key_lost_ticks, loads.merge_preview, incremental.silver_incremental_refresh,
     incremental.silver_refresh_window, incremental.silver_publish_changes,
+    rollups.monthly_price_report, rollups.bronze_compaction,
     streams.stream_ingest, streams.stream_late_drops, streams.stream_daily_close, streams.stream_tick_counts_hourly,
     streams.stream_payload_ingest, streams.stream_merge_day_key, streams.stream_merge_tick_key,
 ]
