@@ -159,7 +159,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     described = overwrite_table(texts.mapInArrow(describe, "doc_id long, n int, rare int, digest binary, keys binary, places binary, parity array<bigint>"), f"{folder}/sets")
     least = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    firsts = described.where("n > 1").join(least.withColumnRenamed("first", "doc_id"), ["doc_id", "digest"], "left_semi")
+    # Copies are fewer than first texts, so these are found by leaving the former out.
+    wanted = described.where("n > 1 and doc_id is not null")
+    copies = wanted.select("doc_id", "digest").join(least, "digest").where("doc_id <> first").select("doc_id", "digest").distinct()
+    firsts = wanted.join(copies, ["doc_id", "digest"], "left_anti")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
