@@ -48,8 +48,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """
     rows = overwrite_table(docs.withColumn("__row", F.monotonically_increasing_id()), new_workspace(spark, "numbered"))
     groups = similar_groups(rows, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
-    firsts = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
-    return rows.join(firsts.select("first.__row"), "__row", "left_semi").select(docs.columns)
+    members = groups.join(rows.select("__row", "doc_id"), "__row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row"))["__row"].alias("first"))
+    others = members.join(first, "component_id").where("__row <> first").select("__row")  # fewer than those that stay
+    return rows.join(others, "__row", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
