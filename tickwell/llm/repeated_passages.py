@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwell.llm.suffix_sort import sort_suffixes
-from tickwell.llm.text import mixed, slices_by_size, utf8_view
+from tickwell.llm.text import compressed, decompressed_slices, mixed, slices_by_size, utf8_view
 from tickwell.sources.tables import new_workspace, overwrite_table
 
 _SLICE_BYTES = 6 << 20
@@ -162,7 +162,7 @@ def _repeats(texts: DataFrame, runs: DataFrame, depth: int, folder: str) -> Data
     """Runs of repeated starts: ``doc_id, mark, begin, size``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_size(batches, "text", _SLICE_BYTES // 2):
+        for part in decompressed_slices(batches, "text", _SLICE_BYTES // 2):
             data, bounds = utf8_view(part.column("text"))
             lists = part.column("runs")
             of = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
@@ -194,7 +194,7 @@ def _repeats(texts: DataFrame, runs: DataFrame, depth: int, folder: str) -> Data
 
     # Of equal rows one is looked at, else each would repeat the other.
     by_doc = runs.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("least", "begin", "size")).alias("runs"))
-    texts = texts.select("doc_id", "mark", "text").dropDuplicates(["doc_id", "mark"])
+    texts = compressed(texts.select("doc_id", "mark", "text")).dropDuplicates(["doc_id", "mark"])
     local = overwrite_table(texts.join(by_doc, ["doc_id", "mark"]).mapInArrow(cut, _SEGMENT_SCHEMA), f"{folder}/segments")
     across = local.where("bytes is not null").repartition("least").sortWithinPartitions("least").mapInArrow(compare, _SEGMENT_SCHEMA)
     return local.where("bytes is null").unionByName(across).select("doc_id", "mark", "begin", "size")
@@ -227,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, depth: int = 100, id_col: str = "d
     spans = spans.unionByName(copies.withColumn("spans", F.array(F.struct(F.lit(0).alias("begin"), F.lit(-1).alias("size")))))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_size(batches, "text", _SLICE_BYTES):
+        for part in decompressed_slices(batches, "text", _SLICE_BYTES):
             data, bounds = utf8_view(part.column("text"))
             rows = []
             for i, spans in enumerate(part.column("spans")):
@@ -247,7 +247,7 @@ def remove_repeated_passages(docs: DataFrame, depth: int = 100, id_col: str = "d
 
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text)
     schema = T.StructType([*schema, *(f for f in texts.schema if f.name == "row")])
-    done = texts.join(spans, ["doc_id", "mark"], "left").drop("mark").mapInArrow(remove, schema)
+    done = compressed(texts).join(spans, ["doc_id", "mark"], "left").drop("mark").mapInArrow(remove, schema)
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
 
 

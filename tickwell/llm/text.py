@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -17,6 +19,33 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+def compressed(docs: DataFrame, column: str = "text") -> DataFrame:
+    """``docs`` with a text column as compressed bytes (null: empty), which halves what a shuffle writes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = [packer.compress(text.as_buffer() if text.is_valid else b"") for text in batch.column(column)]
+            yield batch.set_column(batch.schema.get_field_index(column), column, pa.array(packed, pa.binary()))
+
+    fields = [T.StructField(column, T.BinaryType()) if f.name == column else f for f in docs.schema]
+    return docs.mapInArrow(pack, T.StructType(fields))
+
+
+def decompressed_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`slices_by_size` for a column of compressed texts, which come as texts again."""
+    opener = zstandard.ZstdDecompressor()
+    for batch in batches:
+        packed = batch.column(column).to_pylist()
+        ends = np.cumsum([zstandard.frame_content_size(x) for x in packed])
+        start = 0
+        while start < len(packed):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, side="right")))
+            texts = pa.array([opener.decompress(x) for x in packed[start:stop]], pa.binary()).cast(pa.string())
+            yield batch.slice(start, stop - start).set_column(batch.schema.get_field_index(column), column, texts)
+            start = stop
+
+
 def slices_by_size(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds about ``max_bytes`` of ``column`` text, or one row."""
     for batch in batches:
