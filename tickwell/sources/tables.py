@@ -80,7 +80,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written  # partition columns would come last
 
 
 def stored_once(df: DataFrame, job: str) -> DataFrame:
