@@ -199,7 +199,7 @@ def test_mix_meets_targets(spark):
         taken[source[r["doc_id"]]] += r["taken"]
     assert all(abs(taken[s] - target[s]) <= 9 for s in total)
     assert {tuple(r)[:5] for r in plan} == {tuple(r)[:5] for r in plan_mix(docs.repartition(5), cycled_schedules(docs)).collect()}
-    mixed = mixed_documents(docs, plan_mix(docs, cycled_schedules(docs)))
+    mixed = mixed_documents(docs, plan_mix(docs, cycled_schedules(docs), row_col="doc_id"), row_col="doc_id")
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
 
 

@@ -91,6 +91,7 @@ def plan_mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often, and when, the mix takes each document.
 
@@ -101,11 +102,13 @@ def plan_mix(
     The source is gone through in an order given by a hash of the id, again
     from the start where it is repeated, until its target is met; a copy is
     taken if its middle lies before the target. Sources without a schedule
-    have target 0. Rows with null or repeated ids count as documents of their own.
+    have target 0. Rows with null or repeated ids count as documents of their own;
+    ``row_col``, a number that no two rows share, is returned as ``row`` to tell them apart.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), _source_key(F.col(source_col)).alias("key"), size.alias("size"))
+    row = [F.col(row_col).alias("row")] if row_col else []
+    sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), _source_key(F.col(source_col)).alias("key"), size.alias("size"), *row)
     sized = overwrite_table(sized.withColumn("order", F.xxhash64("doc_id", F.lit("mix"))), new_workspace(spark, "mix-sizes"))
     parts = max(1, math.isqrt(sized.count()))  # as many parts of a source as rows in a part
     sized = sized.withColumn("part", F.pmod("order", F.lit(parts)))
@@ -125,15 +128,17 @@ def plan_mix(
         .withColumn("positions", F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: _moment(F.least(F.lit(1.0), (start + k * F.col("source_size")) / F.col("target"))))))
     )
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "position", "positions").sort("position", "doc_id")
+    columns = ["doc_id", "size", "source_size", "target", taken, "copies", "position", "positions", *(["row"] if row_col else [])]
+    return planned.select(columns).sort("position", "doc_id")
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, row_col: str, id_col: str = "doc_id") -> DataFrame:
     """The documents as the plan takes them: a row for each copy, in training order.
 
-    Columns are those of ``docs``. Rows that share an id follow the same line of the plan.
+    The plan must be made with the same ``row_col``, by which each row, whatever
+    its id, follows its own line. Columns are those of ``docs``.
     """
-    due = plan.where("copies > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("__id"), F.col("positions").alias("__at"))
+    due = plan.where("copies > 0").select(F.col("row").alias("__due"), F.col("positions").alias("__at"))
     named = [F.col(f"`{c}`") for c in docs.columns]
-    copies = docs.join(due, F.col(id_col).cast("long").eqNullSafe(F.col("__id"))).select(*named, F.explode("__at").alias("__at"))
+    copies = docs.join(due, F.col(row_col) == F.col("__due")).select(*named, F.explode("__at").alias("__at"))
     return copies.repartitionByRange("__at", id_col).sortWithinPartitions("__at", id_col).drop("__at")

@@ -172,6 +172,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "n", "rare", "at"])
 
     index = firsts.select("doc_id", "n", "rare", "keys", "places").mapInArrow(spread, "key long, doc_id long, n int, rare int, at int")
+    index = index.repartition("key")  # one shuffle serves the search for repeated keys and the join with them
     # A document with few rare shingles is typical: the same one for all keys of a group of copies.
     own = F.col("rare") * F.lit(1 << 31) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
     typical = index.groupBy("key").agg(F.count("*").alias("rows"), *[F.min_by(c, own).alias(f"other_{c}") for c in ("doc_id", "n", "at")])
