@@ -17,14 +17,17 @@ from tickwell.llm.byte_bpe import encode_and_decode
 from tickwell.llm.language import UNDETERMINED, identify_languages, train_language_model
 from tickwell.llm.mixing import cycled_schedules, mixed_documents, plan_mix
 from tickwell.llm.repeated_passages import remove_repeated_passages
+from tickwell.llm.rows import numbered
 from tickwell.llm.similar_texts import similar_groups
 from tickwell.llm.tokenizers import tokenizer_file
-from tickwell.sources.tables import new_workspace, overwrite_table, read_table
+from tickwell.sources.tables import new_workspace, overwrite_table, read_table, stored_once
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 #: Below this probability of its likeliest language, a text counts as being in none.
 LEAST_CERTAINTY = 0.5
+#: Up to so many row numbers are sent to all tasks (a few megabytes); more are joined by a shuffle.
+MOST_SENT_IDS = 200_000
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,11 +49,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Every row is a document of its own, whatever its id. The first has the
     smallest id; a missing id comes before all others.
     """
-    rows = overwrite_table(docs.withColumn("__row", F.monotonically_increasing_id()), new_workspace(spark, "numbered"))
+    rows = numbered(docs, "__row")
     groups = similar_groups(rows, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
-    members = groups.join(rows.select("__row", "doc_id"), "__row")
+    members = stored_once(groups.join(rows.select("__row", "doc_id"), "__row"), "members")
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row"))["__row"].alias("first"))
-    others = members.join(first, "component_id").where("__row <> first").select("__row")  # fewer than those that stay
+    others = stored_once(members.join(first, "component_id").where("__row <> first").select("__row"), "near-copies")
+    if others.count() <= MOST_SENT_IDS:
+        others = F.broadcast(others)
     return rows.join(others, "__row", "left_anti").select(docs.columns)
 
 
@@ -61,12 +66,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes documents as often as their source's weight asks for, in the order of the curriculum."""
-    return mixed_documents(docs, plan_mix(docs, cycled_schedules(docs)))
+    """Takes documents as often as their source's weight asks for, in the order of the curriculum.
+
+    Every row is a document of its own, whatever its id. One without a
+    word costs nothing and comes along where its turn lies before the source's target.
+    """
+    rows = numbered(docs, "__row")
+    return mixed_documents(rows, plan_mix(rows, cycled_schedules(docs), row_col="__row"), row_col="__row").drop("__row")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The ids of every document, with digests of them and of the decoded text."""
+    """The ids of every row's text (null: none), with digests of them and of the decoded text."""
     return encode_and_decode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_ids=True)
 
 
