@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tickwell.llm.suffix_sort import sort_suffixes
 from tickwell.llm.text import compressed, decompressed_slices, mixed, slices_by_size, utf8_view
-from tickwell.sources.tables import new_workspace, overwrite_table
+from tickwell.sources.tables import new_workspace, overwrite_table, read_path
 
 _SLICE_BYTES = 6 << 20
 _GRAM = 32
@@ -111,16 +111,18 @@ def _suspects(texts: DataFrame, depth: int) -> DataFrame:
             sure = (rows_of > 1) | np.logical_or.reduceat(twice, head)
             known, witness = np.repeat(sure, rows_of), head[sure]
             lane = np.where(known, 1 + (doc + begin) % _LANES, 0)
-            rows = [np.concatenate([x, x[witness]]) for x in (least.view(np.int64), doc, mark, begin, size)]
+            least, doc, mark, begin, size = (np.concatenate([x, x[witness]]) for x in (least.view(np.int64), doc, mark, begin, size))
             kind = np.concatenate([known.astype(np.int64), np.full(len(witness), 2)])
-            columns = [*rows, kind, np.concatenate([lane, np.zeros(len(witness), np.int64)])]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, "i8 i8 i8 i4 i4 i4 i4".split(), strict=True)], [*_RUN, "kind", "lane"])
+            lane = np.concatenate([lane, np.zeros(len(witness), np.int64)])
+            place = ((2 - kind) << 61) | (begin << 30) | (size << 15) | lane
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (least, doc, mark, place)], ["least", "doc_id", "mark", "place"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last, sure = None, None, False  # a run that may be the only one, the last minimum, whether it is repeated
         for batch in batches:
             table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
-            least, doc, mark, begin, _, kind, _ = (table.column(c).to_numpy() for c in table.column_names)
+            least, doc, mark, place = (table.column(c).to_numpy() for c in table.column_names)
+            kind, begin, size = 2 - (place >> 61), (place >> 30) & 0x7FFFFFFF, (place >> 15) & 0x7FFF
             copy = np.zeros(len(least), bool)
             copy[1:] = (kind[1:] == 0) & (kind[:-1] == 0) & (least[1:] == least[:-1]) & (mark[1:] == mark[:-1]) & (begin[1:] == begin[:-1])
             head = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
@@ -130,10 +132,11 @@ def _suspects(texts: DataFrame, depth: int) -> DataFrame:
             out = np.repeat(repeated, sizes) & ~copy & (kind < 2)
             held = None if repeated[-1] else table.slice(int(head[-1]), 1).to_batches()[0]
             last, sure = least[-1], bool(repeated[-1])
-            yield from table.filter(pa.array(out)).select(_RUN).to_batches()
+            yield pa.RecordBatch.from_arrays([pa.array(c[out]) for c in (least, doc, mark, begin.astype(np.int32), size.astype(np.int32))], _RUN)
 
-    found = texts.mapInArrow(find, _RUN_SCHEMA + ", kind int, lane int")
-    dealt = found.repartition("least", "lane").sortWithinPartitions("least", F.desc("kind"), "mark", "begin", "doc_id")
+    # Kind, begin, size and lane share one number, upper bits first, as these rows are most of what is shuffled.
+    found = texts.mapInArrow(find, "least long, doc_id long, mark long, place long")
+    dealt = found.repartition("least", F.col("place").bitwiseAND(0x7FFF)).sortWithinPartitions("least", F.shiftright("place", 61), "mark", "place", "doc_id")
     return dealt.mapInArrow(confirm, _RUN_SCHEMA)
 
 
@@ -195,7 +198,9 @@ def _repeats(texts: DataFrame, runs: DataFrame, depth: int, folder: str) -> Data
     # Of equal rows one is looked at, else each would repeat the other.
     by_doc = runs.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("least", "begin", "size")).alias("runs"))
     texts = compressed(texts.select("doc_id", "mark", "text")).dropDuplicates(["doc_id", "mark"])
-    local = overwrite_table(texts.join(by_doc, ["doc_id", "mark"]).mapInArrow(cut, _SEGMENT_SCHEMA), f"{folder}/segments")
+    segments = texts.join(by_doc, ["doc_id", "mark"]).mapInArrow(cut, _SEGMENT_SCHEMA)
+    segments.write.option("compression", "zstd").parquet(f"{folder}/segments")
+    local = read_path(segments.sparkSession, f"{folder}/segments", _SEGMENT_SCHEMA)
     across = local.where("bytes is not null").repartition("least").sortWithinPartitions("least").mapInArrow(compare, _SEGMENT_SCHEMA)
     return local.where("bytes is null").unionByName(across).select("doc_id", "mark", "begin", "size")
 
