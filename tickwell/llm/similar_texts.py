@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwell.llm.components import components
+from tickwell.llm.scratch import Scratch
 from tickwell.llm.text import hashes, id_and_text, mixed, slices_by_size, words_of
-from tickwell.sources.tables import new_workspace, overwrite_table
 
 _SLICE_BYTES = 16 << 20
 _COUNTERS = 1 << 22
@@ -135,7 +135,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
     spark = docs.sparkSession
-    folder = new_workspace(spark, "similar-texts")
+    scratch = Scratch(spark, "similar-texts")
     texts = id_and_text(docs, id_col, text_col)
     levels, frequent = _levels(texts, words)
     shared = spark.sparkContext.broadcast(levels)
@@ -157,7 +157,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
             columns = [pa.array(sizes, pa.int32()), pa.array(rare, pa.int32()), pa.array(digests), pa.array(keys), pa.array(places), pa.array(parities, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n", "rare", "digest", "keys", "places", "parity"])
 
-    described = overwrite_table(texts.mapInArrow(describe, "doc_id long, n int, rare int, digest binary, keys binary, places binary, parity array<bigint>"), f"{folder}/sets")
+    described = scratch.stored(texts.mapInArrow(describe, "doc_id long, n int, rare int, digest binary, keys binary, places binary, parity array<bigint>"), "sets")
     least = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = described.where("n > 1").join(least.withColumnRenamed("first", "doc_id"), ["doc_id", "digest"], "left_semi")
 
@@ -177,25 +177,28 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     own = F.col("rare") * F.lit(1 << 31) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
     typical = index.groupBy("key").agg(F.count("*").alias("rows"), *[F.min_by(c, own).alias(f"other_{c}") for c in ("doc_id", "n", "at")])
     typical = typical.where("rows > 1").drop("rows")
-    index = overwrite_table(index.join(typical, "key"), f"{folder}/index")
+    index = scratch.stored(index.join(typical, "key"), "index")
     parity = described.where("n > 1").select("doc_id", "n", "parity")
     # The same bits folded to a quarter, as columns that the comparison of many pairs can carry along.
     fold = lambda i: F.element_at("parity", i + 1).bitwiseXOR(F.element_at("parity", i + 9)).bitwiseXOR(F.element_at("parity", i + 17)).bitwiseXOR(F.element_at("parity", i + 25))
     folded = parity.select("doc_id", *[fold(i).alias(f"bits{i}") for i in range(_PARITY_BITS // 256)])
 
     stars = _plausible(index.where("doc_id <> other_doc_id"), parity, percent)
-    near = overwrite_table(components(_linked(stars, texts, words, percent, f"{folder}/stars")), f"{folder}/near")
+    near = scratch.stored(components(_linked(stars, texts, words, percent, scratch, "stars")), "near")
+    scratch.drop("stars", "stars-sets")
     placed = index.select("key", "doc_id", "n", "at").join(near, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = overwrite_table(placed.join(apart, "key", "left_semi").join(folded, "doc_id"), f"{folder}/apart")
+    placed = scratch.stored(placed.join(apart, "key", "left_semi").join(folded, "doc_id"), "apart")
+    scratch.drop("index")
     other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "key"])
     differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in folded.columns[1:]), F.lit(0))
     near_enough = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n"))
     pairs = _plausible(placed.join(other, "key").where((F.col("component") < F.col("other_component")) & near_enough), parity, percent)
-    late = _linked(pairs, texts, words, percent, f"{folder}/pairs")
+    late = _linked(pairs, texts, words, percent, scratch, "pairs")
     for end in ("a", "b"):
         late = late.join(near.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
     joined = components(late).select(F.col("node").alias("component"), F.col("component").alias("final"))
+    scratch.drop("apart", "pairs", "pairs-sets")
 
     groups = near.join(joined, "component", "left").select("node", F.coalesce("final", "component").alias("group"))
     groups = groups.unionByName(joined.select(F.col("component").alias("node"), F.col("final").alias("group"))).groupBy("node").agg(F.min("group").alias("group"))
@@ -204,9 +207,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     return with_class.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, path: str) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
     """The pairs whose sets share enough; the sets are made again from the texts of these documents."""
-    pairs = overwrite_table(pairs, path)
+    pairs = scratch.stored(pairs, name)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if pairs.count() <= _BROADCAST_IDS // 2:
         wanted = F.broadcast(wanted)
@@ -218,7 +221,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int, path:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(found))], ["doc_id", "shingles"])
 
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = overwrite_table(texts.join(wanted, "doc_id", "left_semi").mapInArrow(collect, schema), f"{path}-sets")
+    sets = scratch.stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(collect, schema), f"{name}-sets")
     both = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "of_a"}), "a").join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "of_b"}), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where((100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
