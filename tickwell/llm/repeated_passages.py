@@ -24,6 +24,7 @@ from tickwell.llm.text import compressed, decompressed_slices, mixed, slices_by_
 from tickwell.sources.tables import new_workspace, overwrite_table, read_path
 
 _SLICE_BYTES = 6 << 20
+_HASHED_BYTES = 2 << 20  # hashing takes some 50 times its input in memory
 _GRAM = 32
 _LONGEST_RUN = 1 << 12
 _LANES = 64
@@ -96,7 +97,7 @@ def _suspects(texts: DataFrame, depth: int) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_size(batches, "text", _SLICE_BYTES):
+        for part in slices_by_size(batches, "text", _HASHED_BYTES):
             of, begin, size, least, twice = _runs(part.column("text"), depth)
             doc, mark = part.column("doc_id").to_numpy()[of], part.column("mark").to_numpy()[of]
             order = np.lexsort((doc, begin, mark, least))
