@@ -41,7 +41,7 @@ def test_a_position_is_closed_at_the_end_of_its_period(spark):
 def test_partners_are_the_same_for_blocks_of_any_size(spark):
     rng = np.random.default_rng(5)
     market = rng.normal(0, 0.02, 60)
-    series = {f"c{i:02d}": list(np.cumprod(1 + market + rng.normal(0, 0.01, 60))) for i in range(23)}
+    series = {f"c{i:02d}": np.cumprod(1 + market + rng.normal(0, 0.01, 60)).tolist() for i in range(23)}
     series["twin-b"] = series["twin-a"] = series["c00"]
     series["still"] = [2.0] * 60  # never changes: no correlation
     series["short"] = series["c01"][:30]  # 29 returns: too few
