@@ -47,6 +47,29 @@ def test_replay_resumes_and_equals_one_pass(spark, keys, dedupe, job):
     assert ok, msg
 
 
+def test_resumed_replay_empties_landing_left_by_a_stop(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    workspace = os.path.join(tempfile.mkdtemp(prefix="stopped-"), "ws")
+    before = _rows(loads.replay_hourly_runs(spark, data_dir, workspace=workspace))
+    left = spark.createDataFrame([("coin", 1, None, 1.0)], loads.TICK_SCHEMA)  # made up for the test
+    left.write.mode("overwrite").parquet(f"{workspace}/landing")
+    ok, msg = same_rows(_rows(loads.replay_hourly_runs(spark, data_dir, workspace=workspace)), before)
+    assert ok, msg
+    assert read_path(spark, f"{workspace}/landing", loads.TICK_SCHEMA).count() == 0
+
+
+def test_cycle_reads_only_runs_that_can_match(spark):
+    inserted = os.path.join(tempfile.mkdtemp(prefix="target-"), "inserted")
+    for run in (1, 2, 3):
+        rows = spark.createDataFrame([("coin", run)], "coin_id string, ts_ms long")
+        rows = rows.selectExpr("*", "DATE'1970-01-01' AS date", "1.0D AS price")
+        rows.write.partitionBy("date").parquet(f"{inserted}/run_id={run}")
+    warehouse = spark.createDataFrame([], loads.TICK_SCHEMA)
+    target = loads.merge_target(spark, warehouse, inserted, TICK_KEY, 3, 0, 86400, earlier=[2])
+    assert _rows(target) == [("coin", 2)]
+    assert all("run_id=2" in file for file in target.inputFiles())
+
+
 def test_cycle_repeated_after_merge_inserts_nothing(spark):
     data_dir = os.path.join(data_root(), "odd")
     workspace = os.path.join(tempfile.mkdtemp(prefix="cycle-"), "ws")
