@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tickwell.operators.ticks import current_ticks_by_series
+from tickwell.operators.ticks import current_ticks, current_ticks_by_series
 from tickwell.sources import tables
 
 
@@ -20,6 +20,6 @@ def test_tasks_get_few_ticks_of_a_large_table(spark, monkeypatch):
         F.lit(1.0).alias("price"),
         F.timestamp_seconds("id").alias("landed_at"),
     )
-    for ticks in (current_ticks_by_series(bronze),):
+    for ticks in (current_ticks(bronze), current_ticks_by_series(bronze)):
         assert ticks.count() == 20_000
         assert _largest_task(ticks) <= 2_000
