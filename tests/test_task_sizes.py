@@ -1,9 +1,12 @@
-"""Large tables are dealt out by their rows."""
+"""Large tables are dealt out by their rows, and only rows that may be late are shuffled."""
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
+from tickwell.operators import lateness
 from tickwell.operators.ticks import current_ticks, current_ticks_by_series
 from tickwell.sources import tables
 
@@ -23,3 +26,24 @@ def test_tasks_get_few_ticks_of_a_large_table(spark, monkeypatch):
     for ticks in (current_ticks(bronze), current_ticks_by_series(bronze)):
         assert ticks.count() == 20_000
         assert _largest_task(ticks) <= 2_000
+
+
+def test_late_rows_have_the_watermark_of_their_arrival(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "SPANS", 7)
+    pick = random.Random(5)
+    rows = [(n, pick.randrange(300), pick.randrange(1000)) for n in range(2000)] + [(2000, None, 0)]
+    for initial in (None, 1100):
+        before = lambda a: max([e for _, b, e in rows if b is not None and b < a] + ([initial] if initial else []), default=None)
+        marks = {a: before(a) for a in {a for _, a, _ in rows if a is not None}}
+        expected = {n: marks[a] if a is not None and marks[a] is not None and e < marks[a] - 900 else None for n, a, e in rows}
+        found = lateness.with_late_watermark(
+            spark.createDataFrame(rows, "n long, a long, e long"), "a", "e", "wm", 900, F.lit(initial).cast("long") if initial else None
+        )
+        assert found.columns == ["n", "a", "e", "wm"]
+        assert {r.n: r.wm for r in found.collect()} == expected
+        assert found.count() == len(rows)
+
+
+def test_no_rows_have_no_late_ones(spark):
+    empty = spark.createDataFrame([], "a long, e long")
+    assert lateness.with_late_watermark(empty, "a", "e", "wm", 900).collect() == []
