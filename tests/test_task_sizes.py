@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tickwell.operators import lateness
 from tickwell.operators.ticks import current_ticks, current_ticks_by_series
+from tickwell.operators.merge import TICK_KEY
 from tickwell.sources import tables
+from tickwell.streaming.merge import INSERTED_SCHEMA, merge_landed
+from tickwell.streaming.sinks import read_batches, write_batch
 
 
 def _largest_task(df) -> int:
@@ -47,3 +50,30 @@ def test_late_rows_have_the_watermark_of_their_arrival(spark, monkeypatch):
 def test_no_rows_have_no_late_ones(spark):
     empty = spark.createDataFrame([], "a long, e long")
     assert lateness.with_late_watermark(empty, "a", "e", "wm", 900).collect() == []
+
+
+def _landed(spark):
+    return spark.range(20_000).select(
+        F.concat(F.lit("coin"), (F.col("id") % 200).cast("string")).alias("coin_id"),
+        (F.col("id") * 1000).alias("ts_ms"),
+        F.lit(None).cast("date").alias("date"),
+        F.lit(1.0).alias("price"),
+        (F.col("id") % 5).alias("run_id"),
+        F.timestamp_seconds("id").alias("landed_at"),
+    )
+
+
+def test_merges_of_many_landed_rows_give_tasks_few_of_them(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "TASK_ROWS", 500)
+    root, nothing = str(tmp_path), spark.createDataFrame([], INSERTED_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for number in range(2):
+            later = F.col("ts_ms") + number * 20_000_000
+            write_batch(_landed(spark).withColumn("ts_ms", later), f"{root}/landed", number)
+            merge_landed(spark, nothing, root, TICK_KEY)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    inserted = read_batches(spark, f"{root}/inserted", INSERTED_SCHEMA)
+    assert inserted.count() == 40_000
+    assert inserted.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 2_000

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.merge import first_delivery_wins
-from ..sources.tables import overwrite_table
+from ..sources.tables import clustered, overwrite_table
 from .sinks import read_batches, write_batch
 
 INSERTED_SCHEMA = T.StructType(
@@ -56,7 +56,7 @@ def merge_landed(spark: SparkSession, warehouse: DataFrame, root: str, keys: Seq
     # An equal key implies that the target row lies within the range of the
     # landed keys' time column, so the target is read for that range only.
     column = "ts_ms" if "ts_ms" in keys else "date"
-    newest, lo, hi = rows.agg(F.max("batch_id"), F.min(column), F.max(column)).first()
+    newest, lo, hi, count = rows.agg(F.max("batch_id"), F.min(column), F.max(column), F.count(F.lit(1))).first()
     if newest is None:
         return
     in_range = F.col(column).between(F.lit(lo), F.lit(hi))
@@ -67,10 +67,12 @@ def merge_landed(spark: SparkSession, warehouse: DataFrame, root: str, keys: Seq
     starts = starts.unionByName(begun).groupBy("run_id").agg(F.min("_run_start").alias("_run_start"))
     starts = overwrite_table(starts, f"{root}/run_starts/batch_id={number}")
 
-    earlier = read_batches(spark, f"{root}/inserted", INSERTED_SCHEMA, before=number).where(in_range)
-    holders = earlier.select(*keys, F.col("run_id").alias("_holder")).distinct()
-    held_by_another = [rows[key] == holders[key] for key in keys] + [rows["run_id"] != holders["_holder"]]
-    free = rows.join(holders, held_by_another, "left_anti").join(starts, on="run_id")
-    inserted = first_delivery_wins(free, warehouse.where(in_range), keys, ["_run_start", "run_id"])
+    free = rows
+    if number:  # before the first merge, no run holds a key
+        earlier = read_batches(spark, f"{root}/inserted", INSERTED_SCHEMA, before=number).where(in_range)
+        holders = earlier.select(*keys, F.col("run_id").alias("_holder")).distinct()
+        held_by_another = [rows[key] == holders[key] for key in keys] + [rows["run_id"] != holders["_holder"]]
+        free = clustered(rows, count, *keys).join(holders, held_by_another, "left_anti")
+    inserted = first_delivery_wins(free.join(starts, on="run_id"), warehouse.where(in_range), keys, ["_run_start", "run_id"], count)
     write_batch(inserted.select(*INSERTED_SCHEMA.fieldNames()), f"{root}/inserted", number)
     write_batch(spark.createDataFrame([(newest,)], MERGED_SCHEMA), f"{root}/merged", number)
