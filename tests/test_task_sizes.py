@@ -10,6 +10,7 @@ from tickwell.operators import lateness
 from tickwell.operators.ticks import current_ticks, current_ticks_by_series
 from tickwell.operators.merge import TICK_KEY
 from tickwell.sources import tables
+from tickwell.streaming.ingest import keep_first_deliveries, landed_preference, landed_rows
 from tickwell.streaming.merge import INSERTED_SCHEMA, merge_landed
 from tickwell.streaming.sinks import read_batches, write_batch
 
@@ -77,3 +78,11 @@ def test_merges_of_many_landed_rows_give_tasks_few_of_them(spark, monkeypatch, t
     inserted = read_batches(spark, f"{root}/inserted", INSERTED_SCHEMA)
     assert inserted.count() == 40_000
     assert inserted.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 2_000
+
+
+def test_choosing_first_deliveries_shuffles_ticks_once(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 500)
+    kept, _ = keep_first_deliveries(landed_rows(_landed(spark), 0), landed_preference(), None, None)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(coin_id") == 1
+    assert kept.count() == 20_000
+    assert _largest_task(kept) <= 2_000
