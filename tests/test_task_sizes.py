@@ -7,8 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from tickwell.operators import lateness
-from tickwell.operators.ticks import current_ticks, current_ticks_by_series
 from tickwell.operators.merge import TICK_KEY
+from tickwell.operators.series import BUCKET
+from tickwell.operators.signals import tick_signals
+from tickwell.operators.ticks import current_ticks, current_ticks_by_series
 from tickwell.sources import tables
 from tickwell.streaming.ingest import keep_first_deliveries, landed_preference, landed_rows
 from tickwell.streaming.merge import INSERTED_SCHEMA, merge_landed
@@ -86,3 +88,17 @@ def test_choosing_first_deliveries_shuffles_ticks_once(spark, monkeypatch):
     assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(coin_id") == 1
     assert kept.count() == 20_000
     assert _largest_task(kept) <= 2_000
+
+
+def test_signals_of_many_ticks_give_tasks_few_of_them(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 500)
+    averaged = spark.range(20_000).select(
+        (F.col("id") % 200).cast("string").alias("coin_id"),
+        F.col("id").alias("ts_ms"),
+        F.lit(2.0).alias("moving_avg_20"),
+        (F.floor(F.col("id") / 200) % 2 * 2 + 1).cast("double").alias("moving_avg_5"),
+        F.lit(0).cast("long").alias(BUCKET),
+    )
+    signals = tick_signals(averaged)
+    assert signals.count() == 19_800  # every tick of a coin but its first
+    assert _largest_task(signals) <= 2_000
